@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgroups.functions import field_count, line_fields
+from linkgroups.jobs.sql_parts import CLEAN_LINE, EDGE_LINES_PARSED_SQL, components_sql
 from linkgroups.jobs.tables import table
 from linkgroups.operators.incidence import canonical_edges, edge_endpoints, neighbour_counts, vertices
 from linkgroups.plans.components import RoundLimitExceeded, connected_components
@@ -186,3 +187,63 @@ __all__ = [
     "validate_edge_lines",
     "vertex_degrees",
 ]
+
+
+# DuckDB statements of the same results, used by the tests.
+
+_EDGE_DIR_CC = f"({components_sql(EDGE_LINES_PARSED_SQL)})"
+_DISTINCT_LINKS = (
+    f"(SELECT DISTINCT greatest(src, dst) AS big, least(src, dst) AS small FROM ({EDGE_LINES_PARSED_SQL}) "
+    "WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst)"
+)
+_NODES = (
+    f"(SELECT src AS node FROM ({EDGE_LINES_PARSED_SQL}) WHERE src IS NOT NULL "
+    f"UNION SELECT dst FROM ({EDGE_LINES_PARSED_SQL}) WHERE dst IS NOT NULL)"
+)
+
+READ_EDGE_LINES_SQL = EDGE_LINES_PARSED_SQL
+DISTINCT_VERTICES_SQL = f"SELECT node FROM {_NODES}"
+VERTEX_DEGREES_SQL = f"""
+WITH n AS (SELECT node, count(*) AS k FROM (SELECT big AS node FROM {_DISTINCT_LINKS}
+           UNION ALL SELECT small FROM {_DISTINCT_LINKS}) GROUP BY node),
+l AS (SELECT node, count(*) AS k FROM (
+        SELECT src AS node FROM ({EDGE_LINES_PARSED_SQL}) WHERE src IS NOT NULL AND dst IS NOT NULL
+        UNION ALL SELECT dst FROM ({EDGE_LINES_PARSED_SQL}) WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst)
+      GROUP BY node)
+SELECT v.node, coalesce(n.k, 0)::BIGINT AS n_neighbours, coalesce(l.k, 0)::BIGINT AS n_lines
+FROM {_NODES} v LEFT JOIN n USING (node) LEFT JOIN l USING (node)
+"""
+ISOLATED_VERTICES_SQL = f"""
+SELECT node FROM {_NODES} WHERE node NOT IN (SELECT big FROM {_DISTINCT_LINKS})
+AND node NOT IN (SELECT small FROM {_DISTINCT_LINKS})
+"""
+COMPONENT_SIZE_HISTOGRAM_SQL = f"""
+SELECT n_vertices AS size, count(*)::BIGINT AS n_components
+FROM (SELECT component, count(*)::BIGINT AS n_vertices FROM {_EDGE_DIR_CC} GROUP BY 1) GROUP BY 1
+"""
+LARGEST_COMPONENTS_SQL = f"""
+WITH c AS {_EDGE_DIR_CC},
+s AS (SELECT component, count(*)::BIGINT AS n_vertices FROM c GROUP BY 1),
+e AS (SELECT c.component, count(*)::BIGINT AS n_edges FROM {_DISTINCT_LINKS} d JOIN c ON c.node = d.big GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_vertices DESC, component ASC) AS INTEGER) AS rank,
+       component, n_vertices, coalesce(n_edges, 0)::BIGINT AS n_edges
+FROM s LEFT JOIN e USING (component) ORDER BY n_vertices DESC, component ASC LIMIT 10
+"""
+VALIDATE_EDGE_LINES_SQL = f"""
+WITH p AS (SELECT file, nullif(f[1], '') AS a, nullif(f[2], '') AS b, len(f) AS n
+           FROM (SELECT file, string_split({CLEAN_LINE}, chr(9)) AS f FROM edge_lines))
+SELECT file, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE a IS NULL AND b IS NULL)::BIGINT AS n_empty,
+       count(*) FILTER (WHERE (a IS NULL) <> (b IS NULL))::BIGINT AS n_lone,
+       count(*) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL)::BIGINT AS n_edges,
+       count(*) FILTER (WHERE a = b)::BIGINT AS n_self_loops,
+       count(*) FILTER (WHERE n >= 3)::BIGINT AS n_extra
+FROM p GROUP BY file
+"""
+QUARANTINE_EDGE_LINES_SQL = f"""
+SELECT file, line_no, line, CAST(len(string_split({CLEAN_LINE}, chr(9))) AS INTEGER) AS n_fields
+FROM edge_lines WHERE len(string_split({CLEAN_LINE}, chr(9))) >= 3
+"""
+COMPONENTS_EDGE_DIR_SQL = components_sql(EDGE_LINES_PARSED_SQL)
+COMPONENTS_ONE_HOP_RULE_SQL = COMPONENTS_EDGE_DIR_SQL
+RESTART_AFTER_STOP_SQL = COMPONENTS_EDGE_DIR_SQL

@@ -13,6 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgroups.jobs.sql_parts import (
+    EDGE_LINES_PARSED_SQL,
+    LINK_EDGES_SQL,
+    SAVED_LABELS_SQL,
+    components_sql,
+    distances_sql,
+    grouped_components_sql,
+    one_hop_rounds_ctes,
+)
 from linkgroups.jobs.tables import table
 from linkgroups.operators.incidence import canonical_edges, edge_endpoints, neighbour_counts
 from linkgroups.operators.merge import (
@@ -275,3 +284,105 @@ def components_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of the edge directory and the link feed read as one bag of edges."""
     directory = parse_edge_lines(table(spark, tables_dir, "edge_lines"), extra_fields="ignore")
     return connected_components(directory.unionByName(links(spark, tables_dir).select("src", "dst")))
+
+
+# DuckDB statements of the same results, used by the tests.
+
+_LINK_CC = f"({components_sql('SELECT src, dst FROM links')})"
+
+COMPONENTS_LINKS_SQL = components_sql("SELECT src, dst FROM links")
+COMPONENTS_AS_OF_SQL = components_sql(
+    "SELECT src, dst FROM links WHERE loaded_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+)
+COMPONENTS_WITHOUT_HUBS_SQL = components_sql(
+    "SELECT CASE WHEN src = 'dev:0000000000000000' THEN NULL ELSE src END AS src, "
+    "CASE WHEN dst = 'dev:0000000000000000' THEN NULL ELSE dst END AS dst FROM links"
+)
+COMPONENTS_BY_SOURCE_SQL = grouped_components_sql("SELECT source, src, dst FROM links", "source")
+COMPONENTS_BY_MONTH_SQL = grouped_components_sql(
+    "SELECT CAST(date_trunc('month', timezone('UTC', observed_at)) AS DATE) AS month, src, dst FROM links", "month"
+)
+COMPONENTS_ALL_FEEDS_SQL = components_sql(f"{EDGE_LINES_PARSED_SQL} UNION ALL SELECT src, dst FROM links")
+COMPONENT_SIZES_SQL = f"SELECT component, count(*)::BIGINT AS n_vertices FROM {_LINK_CC} GROUP BY component"
+EDGES_WITH_COMPONENTS_SQL = f"""
+SELECT k.link_id, k.src, k.dst, c.component FROM links k JOIN {_LINK_CC} c ON c.node = coalesce(k.src, k.dst)
+"""
+COMPONENT_EDGE_COUNTS_SQL = f"""
+WITH c AS {_LINK_CC},
+s AS (SELECT component, count(*)::BIGINT AS n_vertices FROM c GROUP BY 1),
+r AS (SELECT c.component, count(*)::BIGINT AS n_rows FROM links k JOIN c ON c.node = k.src
+      WHERE k.src IS NOT NULL AND k.dst IS NOT NULL GROUP BY 1),
+d AS (SELECT c.component, count(*)::BIGINT AS n_links FROM
+      (SELECT DISTINCT greatest(src, dst) AS big, least(src, dst) AS small FROM links
+       WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst) x JOIN c ON c.node = x.big GROUP BY 1)
+SELECT s.component, s.n_vertices, coalesce(r.n_rows, 0)::BIGINT AS n_rows, coalesce(d.n_links, 0)::BIGINT AS n_links
+FROM s LEFT JOIN r USING (component) LEFT JOIN d USING (component)
+"""
+COMPONENT_TIMELINE_SQL = f"""
+WITH c AS {_LINK_CC},
+s AS (SELECT component, count(*)::BIGINT AS n_vertices FROM c GROUP BY 1),
+t AS (SELECT c.component, count(DISTINCT k.link_id)::BIGINT AS n_links, min(k.observed_at) AS first_observed,
+             max(k.observed_at) AS last_observed, max(k.loaded_at) AS last_loaded
+      FROM links k JOIN c ON c.node = coalesce(k.src, k.dst) GROUP BY 1)
+SELECT s.component, s.n_vertices, t.n_links, t.first_observed, t.last_observed, t.last_loaded
+FROM s JOIN t USING (component)
+"""
+COMPONENT_DEPTH_SQL = f"""
+SELECT component, count(*)::BIGINT AS n_vertices, max(distance)::BIGINT AS depth
+FROM ({distances_sql('SELECT src, dst FROM links')}) GROUP BY component
+"""
+TOP_DEGREE_VERTICES_SQL = """
+WITH d AS (SELECT DISTINCT greatest(src, dst) AS big, least(src, dst) AS small FROM links
+           WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst),
+n AS (SELECT node, count(*)::BIGINT AS n_neighbours FROM
+      (SELECT big AS node FROM d UNION ALL SELECT small FROM d) GROUP BY node)
+SELECT CAST(row_number() OVER (ORDER BY n_neighbours DESC, node ASC) AS INTEGER) AS rank, node, n_neighbours
+FROM n ORDER BY n_neighbours DESC, node ASC LIMIT 20
+"""
+VALIDATE_LINKS_SQL = """
+SELECT source, count(*)::BIGINT AS n_rows, count(DISTINCT link_id)::BIGINT AS n_links,
+       count(*) FILTER (WHERE src IS NULL)::BIGINT AS n_null_src,
+       count(*) FILTER (WHERE dst IS NULL)::BIGINT AS n_null_dst,
+       count(*) FILTER (WHERE src IS NULL AND dst IS NULL)::BIGINT AS n_both_null,
+       count(*) FILTER (WHERE src = dst)::BIGINT AS n_self_loops,
+       count(*) FILTER (WHERE starts_with(src, ' ') OR ends_with(src, ' ')
+                           OR starts_with(dst, ' ') OR ends_with(dst, ' '))::BIGINT AS n_padded,
+       count(*) FILTER (WHERE loaded_at >= observed_at + INTERVAL 24 HOURS)::BIGINT AS n_late
+FROM links GROUP BY source
+"""
+DEDUPE_LINKS_SQL = "SELECT DISTINCT link_id, src, dst, source, observed_at, loaded_at FROM links"
+CANONICAL_EDGES_SQL = """
+SELECT DISTINCT greatest(src, dst) AS big, least(src, dst) AS small FROM links
+WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst
+"""
+EDGE_ENDPOINTS_SQL = """
+SELECT src, dst, src AS node FROM links WHERE src IS NOT NULL
+UNION ALL SELECT src, dst, dst AS node FROM links WHERE dst IS NOT NULL
+"""
+_LABELED_SQL = f"""
+SELECT e.src, e.dst, ls.component AS src_component, ld.component AS dst_component
+FROM ({LINK_EDGES_SQL}) e
+LEFT JOIN ({SAVED_LABELS_SQL}) ls ON ls.node = e.src
+LEFT JOIN ({SAVED_LABELS_SQL}) ld ON ld.node = e.dst
+"""
+LABEL_EDGES_SQL = _LABELED_SQL
+CROSSING_EDGES_SQL = f"SELECT * FROM ({_LABELED_SQL}) WHERE src_component <> dst_component"
+MERGE_PROPOSALS_SQL = f"""
+SELECT greatest(src_component, dst_component) AS component, least(src_component, dst_component) AS target
+FROM ({CROSSING_EDGES_SQL})
+"""
+BEST_MERGES_SQL = f"SELECT component, min(target) AS target FROM ({MERGE_PROPOSALS_SQL}) GROUP BY component"
+COUNT_CROSSING_SQL = f"SELECT count(*)::BIGINT AS n_crossing FROM ({CROSSING_EDGES_SQL})"
+RELABEL_SQL = f"""
+SELECT coalesce(m.target, l.component) AS component, l.node
+FROM ({SAVED_LABELS_SQL}) l LEFT JOIN ({BEST_MERGES_SQL}) m ON m.component = l.component
+"""
+MERGE_ROUND_SQL = one_hop_rounds_ctes(LINK_EDGES_SQL, 2) + "\nSELECT component, node FROM l2"
+MERGE_HISTORY_FIXED_ROUNDS_SQL = (
+    one_hop_rounds_ctes(LINK_EDGES_SQL, 3)
+    + "\nSELECT * FROM n1 UNION ALL SELECT * FROM n2 UNION ALL SELECT * FROM n3"
+)
+ROUND_HISTORY_SQL = one_hop_rounds_ctes(LINK_EDGES_SQL, 2) + (
+    "\nSELECT 0::BIGINT AS round, component, node FROM l0 UNION ALL "
+    "SELECT 1::BIGINT, component, node FROM l1 UNION ALL SELECT 2::BIGINT, component, node FROM l2"
+)

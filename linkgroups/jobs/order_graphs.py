@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgroups.functions import id_with_prefix
+from linkgroups.jobs.sql_parts import components_sql
 from linkgroups.jobs.tables import table
 from linkgroups.plans.components import connected_components
 
@@ -97,3 +98,37 @@ def part_supplier_edges(lineitem: DataFrame) -> DataFrame:
 def components_giant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The part-supplier graph: one dense giant component."""
     return connected_components(part_supplier_edges(table(spark, tables_dir, "lineitem")))
+
+
+# DuckDB statements of the same results, used by the tests.
+
+ORDER_PART_EDGES_SQL = (
+    "SELECT 'o' || CAST(l_orderkey AS VARCHAR) AS src, 'p' || CAST(l_partkey AS VARCHAR) AS dst "
+    "FROM lineitem WHERE l_quantity >= 49"
+)
+URGENT_ORDER_EDGES_SQL = (
+    "SELECT 'c' || CAST(c_custkey AS VARCHAR) AS src, 'o' || CAST(o_orderkey AS VARCHAR) AS dst "
+    "FROM customer LEFT JOIN orders ON o_custkey = c_custkey AND o_orderpriority = '1-URGENT'"
+)
+GEOGRAPHY_EDGES_SQL = (
+    "SELECT 'c' || CAST(c_custkey AS VARCHAR) AS src, 'n' || CAST(c_nationkey AS VARCHAR) AS dst FROM customer "
+    "UNION ALL SELECT 'n' || CAST(n_nationkey AS VARCHAR), 'r' || CAST(n_regionkey AS VARCHAR) FROM nation"
+)
+MULTIGRAPH_EDGES_SQL = (
+    "SELECT CAST(l_partkey % 200 AS BIGINT) AS src, CAST(l_orderkey % 200 AS BIGINT) AS dst "
+    "FROM lineitem WHERE l_partkey % 20 = l_orderkey % 20"
+)
+EVENT_CHAIN_EDGES_SQL = (
+    "SELECT event_id AS src, lead(event_id) OVER (PARTITION BY user_id "
+    "ORDER BY ts ASC NULLS FIRST, event_id ASC NULLS FIRST) AS dst FROM events"
+)
+PART_SUPPLIER_EDGES_SQL = (
+    "SELECT 'p' || CAST(l_partkey AS VARCHAR) AS src, 's' || CAST(l_suppkey AS VARCHAR) AS dst FROM lineitem"
+)
+
+COMPONENTS_ORDER_PART_SQL = components_sql(ORDER_PART_EDGES_SQL)
+COMPONENTS_URGENT_ORDERS_SQL = components_sql(URGENT_ORDER_EDGES_SQL)
+COMPONENTS_GEOGRAPHY_SQL = components_sql(GEOGRAPHY_EDGES_SQL)
+COMPONENTS_MULTIGRAPH_SQL = components_sql(MULTIGRAPH_EDGES_SQL)
+COMPONENTS_EVENT_CHAIN_SQL = components_sql(EVENT_CHAIN_EDGES_SQL)
+COMPONENTS_GIANT_SQL = components_sql(PART_SUPPLIER_EDGES_SQL)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkgroups.functions import line_fields
 from linkgroups.jobs.link_feed import link_labels, links, saved_labels
+from linkgroups.jobs.sql_parts import CLEAN_LINE, SAVED_LABELS_SQL, components_sql
 from linkgroups.jobs.tables import table
 from linkgroups.operators.incidence import vertices
 from linkgroups.plans.components import connected_components
@@ -142,3 +143,46 @@ def saved_label_check(spark: SparkSession, tables_dir: str) -> DataFrame:
             ).alias("connected"),
         )
     )
+
+
+# DuckDB statements of the same results, used by the tests.
+
+_RESUMED_EDGES = f"SELECT component AS src, node AS dst FROM ({SAVED_LABELS_SQL}) UNION ALL SELECT src, dst FROM links"
+_LINK_CC = f"({components_sql('SELECT src, dst FROM links')})"
+
+READ_LABEL_LINES_SQL = SAVED_LABELS_SQL
+WRITE_LABEL_LINES_SQL = f"SELECT component || chr(9) || node AS line FROM ({SAVED_LABELS_SQL})"
+WRITE_LABEL_LINES_SORTED_SQL = WRITE_LABEL_LINES_SQL
+VALIDATE_LABEL_LINES_SQL = f"""
+WITH p AS (SELECT file, f[1] AS f1, f[2] AS f2, f[3] AS f3, len(f) AS n
+           FROM (SELECT file, string_split({CLEAN_LINE}, chr(9)) AS f FROM label_lines)),
+q AS (SELECT *, (n = 1 AND f1 = '') AS blank,
+             (f1 <> '' AND coalesce(f2 <> '', false) AND (n = 2 OR (n = 3 AND f3 = '0'))) AS well FROM p),
+r AS (SELECT f1, f2 FROM q WHERE well GROUP BY f1, f2 HAVING count(*) > 1),
+c AS (SELECT f2 FROM q WHERE well GROUP BY f2 HAVING count(DISTINCT f1) > 1)
+SELECT file, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE blank)::BIGINT AS n_blank,
+       count(*) FILTER (WHERE well AND n = 3)::BIGINT AS n_tagged,
+       count(*) FILTER (WHERE NOT blank AND NOT well)::BIGINT AS n_bad,
+       count(*) FILTER (WHERE well AND (f1, f2) IN (SELECT (f1, f2) FROM r))::BIGINT AS n_repeated,
+       count(*) FILTER (WHERE well AND f2 IN (SELECT f2 FROM c))::BIGINT AS n_conflicting
+FROM q GROUP BY file
+"""
+RESUME_FROM_SAVED_LABELS_SQL = components_sql(_RESUMED_EDGES)
+COMPONENT_MERGE_MAP_SQL = f"""
+SELECT o.component AS old_component, n.component AS new_component, count(*)::BIGINT AS n_nodes
+FROM ({SAVED_LABELS_SQL}) o JOIN ({components_sql(_RESUMED_EDGES)}) n ON n.node = o.node GROUP BY 1, 2
+"""
+LABEL_CHANGES_SQL = f"""
+SELECT o.node, o.component AS old_component, n.component AS new_component
+FROM ({SAVED_LABELS_SQL}) o JOIN {_LINK_CC} n ON n.node = o.node WHERE o.component <> n.component
+"""
+UNLABELED_VERTICES_SQL = f"""
+SELECT node FROM (SELECT src AS node FROM links WHERE src IS NOT NULL UNION SELECT dst FROM links WHERE dst IS NOT NULL)
+WHERE node NOT IN (SELECT node FROM ({SAVED_LABELS_SQL}))
+"""
+SAVED_LABEL_CHECK_SQL = f"""
+SELECT s.component, s.node,
+       (s.component = s.node OR coalesce(a.component = b.component, false)) AS connected
+FROM ({SAVED_LABELS_SQL}) s LEFT JOIN {_LINK_CC} a ON a.node = s.node LEFT JOIN {_LINK_CC} b ON b.node = s.component
+"""
