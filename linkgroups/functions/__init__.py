@@ -8,8 +8,9 @@ from linkgroups.functions.text import (
     clean_line,
     empty_to_null,
     field_count,
+    has_edge_id,
     id_with_prefix,
     line_fields,
 )
 
-__all__ = ["clean_line", "empty_to_null", "field_count", "id_with_prefix", "line_fields"]
+__all__ = ["clean_line", "empty_to_null", "field_count", "has_edge_id", "id_with_prefix", "line_fields"]

@@ -14,8 +14,20 @@ from pyspark.sql import functions as F
 
 def clean_line(line: Column | str) -> Column:
     """Drop one final CR, then all trailing TABs."""
-    no_cr = F.regexp_replace(F.col(line) if isinstance(line, str) else line, r"\r\z", "")
-    return F.regexp_replace(no_cr, r"\t+\z", "")
+    line = F.col(line) if isinstance(line, str) else line
+    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.rtrim(no_cr, F.lit("\t"))
+
+
+def has_edge_id(line: Column | str) -> Column:
+    """True when field 1 or field 2 of the cleaned line is non-empty.
+
+    The first two fields of a non-empty cleaned line are both empty exactly
+    when the line starts with two TABs, so the test needs no split; filtering
+    on it keeps the split out of the filter.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    return (clean_line(line) != "") & ~line.startswith("\t\t")
 
 
 def line_fields(line: Column | str) -> Column:
