@@ -63,7 +63,7 @@ class DayTimeline:
         nodes = indexed.select("i", F.col("src").alias("node")).unionByName(indexed.select("i", F.col("dst").alias("node")))
         seen = nodes.where(F.col("node").isNotNull()).distinct()
         first = seen.groupBy("node").agg(F.min("i").alias("first"))
-        self.appearances = self._write(seen.join(first, "node"), "appearances")
+        self.appearances = self._write(seen.join(first, "node"), "appearances", "i")
         edges = indexed.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         edges = edges.select(
             "i", F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")
@@ -71,10 +71,14 @@ class DayTimeline:
         self.edges = self._write(edges, "edges")
 
         self.before = self._labels_before()
-        self.moves = self._write(self._moved(self.edges.withColumnRenamed("i", "g"), self.before, "i"), "moves")
+        self.moves = self._write(self._moved(self.edges.withColumnRenamed("i", "g"), self.before, "i"), "moves", "i")
 
-    def _write(self, df: DataFrame, name: str) -> DataFrame:
+    def _write(self, df: DataFrame, name: str, by_day: str | None = None) -> DataFrame:
         path = f"{self.dir}/{name}"
+        if by_day:
+            # Rows sorted by day inside each file let a one-day read skip the
+            # other days' row groups, without funnelling a busy day into one task.
+            df = df.sortWithinPartitions(by_day)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -109,7 +113,7 @@ class DayTimeline:
                     .alias("label"),
                 )
             )
-            labels = self._write(level, f"level={k}")
+            labels = self._write(level, f"level={k}", "blk" if k == self.levels else None)
         return labels.withColumnRenamed("blk", "i")
 
     def drop(self) -> None:
