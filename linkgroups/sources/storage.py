@@ -9,6 +9,8 @@ through Hadoop's ``FileSystem`` so that any URI Spark can write (``hdfs://``,
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,10 @@ def work_root(spark: SparkSession, work_dir: str | None = None) -> str:
     if work_dir:
         return work_dir.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        # All tasks run in this process, so a folder of this machine is shared by them.
+        configured = tempfile.mkdtemp(prefix="linkgroups-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if configured:
         return configured.rstrip("/")
     raise WorkDirUnavailable(
@@ -73,30 +79,3 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-
-
-def write_text_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (used for run manifests)."""
-    fs, hpath = _fs_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
