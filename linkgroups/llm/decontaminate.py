@@ -6,8 +6,7 @@ in at least one block, and an ordinary join on blocks finds them all. The
 weighted similarity of five-word shingles then decides.
 
 A window can only pass that last test if it shares a shingle with the item, so
-only windows laid over a shared shingle are fingerprinted; shingles are looked up
-in the same pass that reads the text, and no text is shuffled.
+only windows laid over a shared shingle are fingerprinted.
 """
 
 from __future__ import annotations
@@ -76,6 +75,7 @@ def find_leaks(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Every place where a document repeats a benchmark item.
 
@@ -96,13 +96,16 @@ def find_leaks(
     ).distinct()
 
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).where(F.size("words") >= SHINGLE)
-    places = texts.select("id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE)).alias("place"))
-    places = places.withColumn("shingle", hashed(F.col("words"), F.col("place")))
+    every = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE), lambda i: hashed(F.col("words"), i))
+    places = texts.select("id", F.posexplode(every).alias("place", "shingle")).join(anchors, "shingle")
+    hits = places.select(F.col("id").alias("hit_id"), (F.col("place") - F.col("offset")).alias("begin"), "n_words").distinct()
+    # Stored first, so that Spark knows how few there are and need not shuffle the texts.
+    path = storage.new_run_dir(docs.sparkSession, "shared-shingles", work_dir)
+    hits.write.parquet(path)
+    found = texts.join(docs.sparkSession.read.parquet(path), F.col("id").eqNullSafe(F.col("hit_id")))
     # A copy cut off by the text's start or end gets the window that still fits.
-    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.size("words") - F.col("n_words")))
-    windows = places.join(anchors, "shingle").select(
-        "id", start.alias("start"), "n_words", F.slice("words", start + 1, F.col("n_words")).alias("window")
-    )
+    start = F.greatest(F.lit(0), F.least("begin", F.size("words") - F.col("n_words")))
+    windows = found.select("id", start.alias("start"), "n_words", F.slice("words", start + 1, F.col("n_words")).alias("window"))
     windows = windows.distinct().withColumn("print", simhash(F.col("window")))
 
     targets = items.select("item", "item_words", F.size("item_words").alias("n_words"), simhash(F.col("item_words")).alias("item_print"))
