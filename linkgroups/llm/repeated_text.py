@@ -140,10 +140,10 @@ def _columns(row: int, at: int, arrays: tuple[np.ndarray, ...]) -> list[np.ndarr
     return [np.full(len(whole[0]), row), *whole[:2], whole[2] + at, *whole[3:]]
 
 
-def _batch(ids: pa.RecordBatch, parts: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+def _batch(texts: pa.RecordBatch, kept: list[str], parts: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
     row, *columns = (np.concatenate(c) for c in zip(*parts, strict=True))
-    kept = ids.select(["id", "text_key"]).take(pa.array(row))
-    return pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, columns)], ["id", "text_key", *names])
+    repeated = texts.select(kept).take(pa.array(row))
+    return pa.RecordBatch.from_arrays([*repeated.columns, *map(pa.array, columns)], [*kept, *names])
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -159,7 +159,7 @@ def _all_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchor, whole, start, length, place = find_ranges(data[at : at + SLAB + WINDOW - 1])
                 parts.append(_columns(row, at, (anchor, whole, start, length, place - start)))
         if parts:
-            yield _batch(batch, parts, ["key", "value", "start", "length", "place"])
+            yield _batch(batch, ["node", "id", "text_key"], parts, ["key", "value", "start", "length", "place"])
 
 
 def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +169,7 @@ def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start, length, place = (edges.values.field(k).to_numpy() for k in range(3))
             parts.append(_columns(row, 0, cut_strings(_bytes(text), start, length, start + place)))
         if parts:
-            yield _batch(batch, parts, ["key", "value", "start", "length"])
+            yield _batch(batch, ["node"], parts, ["key", "value", "start", "length"])
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -207,21 +207,33 @@ def find_repeats(texts: DataFrame, path: str) -> DataFrame:
     ``texts`` has ``id``, ``text_key`` and ``text``. Works in the folder ``path``.
     """
     spark = texts.sparkSession
-    ids = f"id {texts.schema['id'].dataType.simpleString()}, text_key binary"
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    fields = "key long, value long, start long, length long"
-    ranges = stored(texts.mapInArrow(_all_ranges, f"{ids}, {fields}, place long"), "ranges")
-    hits = stored(ranges.join(stored(_shared(ranges), "anchors"), "key").drop("key", "value"), "hits")
+    def done(*names: str) -> None:
+        for name in names:
+            storage.remove_own_dir(spark, f"{path}/{name}")
 
-    edges = hits.where("not equal").groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "length", "place")).alias("edges"))
-    edges = stored(edges, "edges").withColumnsRenamed({"id": "edge_id", "text_key": "edge_key"})
+    # Rows name their text by a number, which takes far less room in a shuffle than id and digest.
+    numbered = texts.withColumn("node", F.monotonically_increasing_id())
+    fields = "key long, value long, start long, length long"
+    ids = f"node long, id {texts.schema['id'].dataType.simpleString()}, text_key binary"
+    ranges = stored(numbered.mapInArrow(_all_ranges, f"{ids}, {fields}, place long"), "ranges")
+    nodes = stored(ranges.select("node", "id", "text_key").distinct(), "nodes")
+    anchors = stored(_shared(ranges), "anchors")
+    hits = stored(ranges.join(anchors, "key").select("node", "start", "length", "place", "equal"), "hits")
+    done("ranges", "anchors")
+
+    edges = hits.where("not equal").groupBy("node").agg(F.collect_list(F.struct("start", "length", "place")).alias("edges"))
+    # Of rows that are equal in id and text one number is enough: the join finds them all.
+    edges = edges.join(nodes, "node").dropDuplicates(["id", "text_key"])
+    edges = stored(edges.withColumnsRenamed({"id": "edge_id", "text_key": "edge_key"}), "edges")
     same = F.col("id").eqNullSafe(F.col("edge_id")) & (F.col("text_key") == F.col("edge_key"))
-    strings = texts.join(edges, same).select("id", "text_key", "text", "edges").mapInArrow(_edge_strings, f"{ids}, {fields}")
+    strings = texts.join(edges, same).select("node", "text", "edges").mapInArrow(_edge_strings, f"node long, {fields}")
     strings = stored(strings, "strings")
+    done("edges")
 
     distinct = strings.groupBy("key", "value").agg(F.count("*").alias("copies"))
     distinct = stored(distinct.join(stored(_shared(strings), "cores").select("key"), "key"), "distinct")
@@ -233,12 +245,16 @@ def find_repeats(texts: DataFrame, path: str) -> DataFrame:
 
     judged = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInPandas(judge, "key long, value long, mask long")
     judged = stored(judged.where("mask > 0"), "judged")
+    at_edges = stored(strings.join(judged, ["key", "value"]).select("node", "start", "mask"), "at_edges")
+    done("strings", "cores", "distinct", "judged")
+
     window = F.explode(F.sequence(F.lit(0), F.lit(STEP - 1))).alias("window")
-    at_edges = strings.join(judged, ["key", "value"]).select("id", "text_key", "start", "mask", window)
-    at_edges = at_edges.where(F.expr("shiftright(mask, window) & 1 = 1"))
-    at_edges = at_edges.select("id", "text_key", (F.col("start") + F.col("window")).alias("start"), F.lit(1).cast("long").alias("length"))
-    runs = hits.where("equal").select("id", "text_key", "start", "length").unionByName(at_edges)
-    return stored(runs.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("runs")), "runs")
+    at_edges = at_edges.select("node", "start", "mask", window).where(F.expr("shiftright(mask, window) & 1 = 1"))
+    at_edges = at_edges.select("node", (F.col("start") + F.col("window")).alias("start"), F.lit(1).cast("long").alias("length"))
+    runs = hits.where("equal").select("node", "start", "length").unionByName(at_edges)
+    runs = runs.groupBy("node").agg(F.collect_list(F.struct("start", "length")).alias("runs")).join(nodes, "node")
+    # Of rows that are equal in id and text, only the one whose edges were judged has all runs.
+    return stored(runs.groupBy("id", "text_key").agg(F.max_by("runs", F.size("runs")).alias("runs")), "runs")
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", work_dir: str | None = None) -> DataFrame:
