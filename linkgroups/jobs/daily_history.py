@@ -62,36 +62,61 @@ def upsert_day(labels: DataFrame | None, timeline: DayTimeline, i: int, day) ->
     return kept.unionByName(fresh)
 
 
+def _day_rows(rows: DataFrame) -> DataFrame:
+    """``(day, n_rows, digest)``: how many rows each day has, and a digest that any changed row changes."""
+    row = F.xxhash64(F.col("src").isNull(), "src", F.col("dst").isNull(), "dst")
+    # Summed as decimals, which do not overflow.
+    digest = F.sum(row.cast("decimal(20,0)")).cast("string")
+    return rows.where("day is not null").groupBy("day").agg(F.count("*").alias("n_rows"), digest.alias("digest"))
+
+
 def upsert_labels_by_day(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, table_dir: str | None = None
 ) -> DataFrame:
     """Keep a labels table keyed by node, upserted once per load day; return the final table.
 
-    Version ``v=<i>`` of the table under ``table_dir`` holds the labels after
-    day ``i``; once a day's version is complete, the one before it that this
-    run wrote is removed. A run given the same ``table_dir`` again continues
-    after the newest complete version, so a stopped run loses at most one
-    day's work.
+    See :func:`upsert_rows_by_day`.
     """
-    rows = daily_rows(spark, tables_dir)
+    return upsert_rows_by_day(daily_rows(spark, tables_dir), work_dir, table_dir)
+
+
+def upsert_rows_by_day(rows: DataFrame, work_dir: str | None = None, table_dir: str | None = None) -> DataFrame:
+    """Fold ``rows(day, src, dst)`` into a labels table, day after day; return the final table.
+
+    Version ``labels/day=<date>`` under ``table_dir`` holds the labels after that
+    day, and ``rows/day=<date>`` the row count and digest of every day folded into
+    it. A run given the same ``table_dir`` again continues after the newest
+    version whose days all still have the same rows. If rows arrived later for a
+    day that every version holds, it starts over. Versions that this run wrote and
+    then superseded are removed.
+    """
+    spark = rows.sparkSession
     timeline = DayTimeline(rows, work_dir)
-    target = table_dir or f"{timeline.dir}/labels"
-    done = sorted(
-        int(sub[2:])
-        for sub in storage.list_subdirs(spark, target)
-        if sub.startswith("v=") and storage.is_complete(spark, f"{target}/{sub}")
-    )
-    labels = spark.read.parquet(f"{target}/v={done[-1]}") if done else None
-    start = done[-1] + 1 if done else 0
+    target = table_dir or f"{timeline.dir}/table"
     # The day list is calendar-sized, so it is read once to drive the loop.
-    days = {r["i"]: r["day"] for r in timeline.days.collect()}
-    for i in range(start, timeline.n_days):
-        path = f"{target}/v={i}"
-        upsert_day(labels, timeline, i, days[i]).write.mode("overwrite").parquet(path)
+    loaded = timeline._write(_day_rows(rows), "day_rows")
+    days = {str(r["day"]): (r["i"], r["day"]) for r in timeline.days.orderBy("i").collect()}
+    now = {str(r["day"]): tuple(r) for r in loaded.collect()}
+    start, labels, before = 0, None, None
+    for name in sorted(storage.list_subdirs(spark, f"{target}/labels"), reverse=True):
+        day = name.removeprefix("day=")
+        if not all(storage.is_complete(spark, f"{target}/{part}/{name}") for part in ("labels", "rows")):
+            continue
+        folded = {str(r["day"]): tuple(r) for r in spark.read.parquet(f"{target}/rows/{name}").collect()}
+        if folded == {d: row for d, row in now.items() if d <= day}:
+            start, labels = days[day][0] + 1, spark.read.parquet(f"{target}/labels/{name}")
+            break
+    for name, (i, day) in days.items():
+        if i < start:
+            continue
+        path = f"{target}/labels/day={name}"
+        upsert_day(labels, timeline, i, day).write.mode("overwrite").parquet(path)
+        loaded.where(F.col("day") <= F.lit(day)).coalesce(1).write.mode("overwrite").parquet(f"{target}/rows/day={name}")
         labels = spark.read.parquet(path)
-        if i > start:
-            # The version before was written by this run and is now superseded.
-            storage.remove_own_dir(spark, f"{target}/v={i - 1}")
+        if before:
+            for part in ("labels", "rows"):
+                storage.remove_own_dir(spark, f"{target}/{part}/day={before}")
+        before = name
     if labels is None:
         return spark.createDataFrame([], "node string, component string, first_day date, changed_day date")
     return labels.select("node", "component", "first_day", "changed_day")

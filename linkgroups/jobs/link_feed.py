@@ -36,6 +36,7 @@ from linkgroups.plans.components import connected_components
 from linkgroups.plans.distance import component_depths, hop_distances
 from linkgroups.plans.one_hop import run_merge_rounds
 from linkgroups.plans.stats import component_sizes, utc_date
+from linkgroups.sources import storage
 from linkgroups.sources.edge_text import parse_edge_lines
 from linkgroups.sources.label_text import parse_label_lines
 
@@ -210,9 +211,20 @@ def validate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dedupe_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ``link_id``; repeated deliveries are identical, so any copy will do."""
-    return links(spark, tables_dir).dropDuplicates(["link_id"])
+def dedupe_links(
+    spark: SparkSession, tables_dir: str, clean_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Write each link once to a clean table and return the table.
+
+    Repeated deliveries of a ``link_id`` are identical, so any copy will do. Given
+    a ``clean_dir`` that an earlier run wrote, only links that it lacks are added.
+    """
+    clean = clean_dir or f"{storage.new_run_dir(spark, 'clean-links', work_dir)}/links"
+    fresh = links(spark, tables_dir).dropDuplicates(["link_id"])
+    if storage.is_complete(spark, clean):
+        fresh = fresh.join(spark.read.parquet(clean).select("link_id"), "link_id", "left_anti")
+    fresh.write.mode("append").parquet(clean)
+    return spark.read.parquet(clean)
 
 
 def canonical_links(spark: SparkSession, tables_dir: str) -> DataFrame:

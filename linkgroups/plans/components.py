@@ -14,7 +14,8 @@ SoCC 2014). The edge set is kept as pairs ``(hi, lo)`` with ``hi > lo``:
 
 Both steps are a grouped ``min`` joined back to the edges, so a hub's
 neighbourhood is never gathered into one task: the ``min`` is combined on the map
-side, and adaptive execution splits a hub's partition of the join. The loop stops
+side and stored, so that both sides of the join come straight from a shuffle and
+adaptive execution can split a hub's partition. The loop stops
 when the edges form disjoint stars rooted at each component's minimum, which
 takes O(log^2 n) rounds instead of one round per hop of the component's depth.
 
@@ -32,6 +33,7 @@ Scale notes:
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,30 +88,27 @@ def endpoint_pairs(edges: DataFrame, src: str = "src", dst: str = "dst", by: tup
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     # m(u): the smallest of u and its smaller neighbours (larger ones cannot win).
-    smallest = edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
-    return (
-        edges.join(smallest, "lo", "left")
-        .select("hi", F.coalesce("m", "lo").alias("lo"))
-        .distinct()
-    )
+    smallest = stored(edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m")), "minima")
+    moved = edges.join(smallest, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
+    return stored(moved.distinct(), "large")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     # Each vertex with smaller neighbours: it and those neighbours hang off the smallest.
-    parent = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = (
-        edges.join(parent, "hi")
-        .where(F.col("lo") != F.col("m"))
-        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    )
-    return moved.unionByName(parent.select("hi", F.col("m").alias("lo"))).distinct()
+    parent = stored(edges.groupBy("hi").agg(F.min("lo").alias("m")), "parents")
+    hung = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+    return edges.join(parent, "hi").select(hung.alias("hi"), F.col("m").alias("lo")).distinct()
+
 
+def contraction_round(edges: DataFrame, stored: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
+    """One large-star step followed by one small-star step.
 
-def contraction_round(edges: DataFrame) -> DataFrame:
-    """One large-star step followed by one small-star step."""
-    return _small_star(_large_star(edges))
+    ``stored(df, name)`` keeps an intermediate table and returns it as read back.
+    With it each join runs once per round, between two stored tables.
+    """
+    return _small_star(_large_star(edges, stored), stored)
 
 
 def is_star_forest(edges: DataFrame) -> bool:
@@ -177,7 +176,7 @@ def connected_components(
     *,
     work_dir: str | None = None,
     run_dir: str | None = None,
-    max_rounds: int = 100,
+    max_rounds: int | None = None,
     by: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Label every vertex with the smallest id in its connected component.
@@ -199,8 +198,8 @@ def connected_components(
     columns. All groups share one loop, so many small graphs cost no more rounds
     than the deepest of them.
 
-    Raises :class:`RoundLimitExceeded` after ``max_rounds`` contraction rounds
-    without convergence; completed rounds stay in ``run_dir`` for a restart.
+    Raises :class:`RoundLimitExceeded` if ``max_rounds`` is given and so many
+    contraction rounds pass without convergence; completed rounds stay in ``run_dir`` for a restart.
     """
     labels, _ = components_with_rounds(
         edges, src, dst, work_dir=work_dir, run_dir=run_dir, max_rounds=max_rounds, by=by
@@ -215,7 +214,7 @@ def components_with_rounds(
     *,
     work_dir: str | None = None,
     run_dir: str | None = None,
-    max_rounds: int = 100,
+    max_rounds: int | None = None,
     by: tuple[str, ...] | list[str] = (),
 ) -> tuple[DataFrame, int]:
     """:func:`connected_components` plus the number of contraction rounds it ran.
@@ -262,13 +261,14 @@ def components_with_rounds(
         current = run.read(f"edges/round={last}")
 
     while not is_star_forest(current):
-        if last >= max_rounds:
+        if max_rounds is not None and last >= max_rounds:
             raise RoundLimitExceeded(
                 f"connected components did not converge in {max_rounds} rounds; "
                 f"completed rounds are kept in {run.dir}"
             )
         nxt = last + 1
-        current = run.write(contraction_round(current), f"edges/round={nxt}")
+        current = run.write(contraction_round(current, lambda df, name: run.write(df, f"steps/{name}")), f"edges/round={nxt}")
+        run.drop("steps")
         if not resumable:
             run.drop(f"edges/round={last}")
         last = nxt

@@ -20,7 +20,7 @@ from linkgroups.sources.rounds import read_rounds, write_round
 
 
 class DistanceLimitExceeded(RuntimeError):
-    """The search went deeper than ``max_depth``."""
+    """The search went deeper than the given ``max_depth``."""
 
 
 def hop_distances(
@@ -30,7 +30,7 @@ def hop_distances(
     src: str = "src",
     dst: str = "dst",
     work_dir: str | None = None,
-    max_depth: int = 100000,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """``(node, component, distance)`` for every labelled vertex.
 
@@ -63,7 +63,7 @@ def hop_distances(
         if nxt.limit(1).count() == 0:
             break
         depth += 1
-        if depth > max_depth:
+        if max_depth is not None and depth > max_depth:
             raise DistanceLimitExceeded(f"search deeper than {max_depth} hops")
         previous, current = current, nxt
     levels = read_rounds(spark, store, "level")

@@ -30,9 +30,6 @@ from pyspark.sql import functions as F
 from linkgroups.plans.components import connected_components
 from linkgroups.sources import storage
 
-# Up to this many distinct days, the day numbering is sent to every task.
-MAX_BROADCAST_DAYS = 100_000
-
 
 class DayTimeline:
     """Per-day labels of the graph of ``rows(day, src, dst)``, growing day by day.
@@ -62,9 +59,7 @@ class DayTimeline:
         self.n_days = self.days.count()
         self.levels = max(0, (self.n_days - 1).bit_length())
 
-        # Broadcast the day numbers only while their count is known to be small.
-        day_table = F.broadcast(self.days) if self.n_days <= MAX_BROADCAST_DAYS else self.days
-        indexed = rows.join(day_table, "day")
+        indexed = rows.join(self.days, "day")
         nodes = indexed.select("i", F.col("src").alias("node")).unionByName(indexed.select("i", F.col("dst").alias("node")))
         seen = nodes.where(F.col("node").isNotNull()).distinct()
         first = seen.groupBy("node").agg(F.min("i").alias("first"))

@@ -25,7 +25,7 @@ class OutputExists(FileExistsError):
 
 def read_label_dir(spark: SparkSession, path: str) -> DataFrame:
     """All lines of all files under ``path`` as ``(file, line)``."""
-    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+    return spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
 

@@ -117,3 +117,14 @@ def test_growth_on_link_feed(spark, data_root):
     expected, _ = replay([(r["day"], r["src"], r["dst"]) for r in rows])
     got = daily_history.daily_graph_growth(spark, tables).orderBy("day").collect()
     assert [tuple(r) for r in got] == expected
+
+
+@pytest.mark.parametrize("late", [(D[3], "g", "a"), (D[1], "c", "w")], ids=["last day grew", "older day filled in"])
+def test_upsert_folds_in_late_rows(spark, scratch, late):
+    first = [row for row in ROWS if row[0] <= D[3]]
+    upsert = lambda rows: daily_history.upsert_rows_by_day(
+        spark.createDataFrame(rows, "day date, src string, dst string"), table_dir=f"{scratch}/late"
+    )
+    upsert(first)
+    got = sorted(tuple(r) for r in upsert([*first, late]).collect())
+    assert got == sorted(tuple(r) for r in replay([*first, late])[1])

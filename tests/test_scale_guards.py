@@ -42,3 +42,35 @@ def test_round_plan_stays_in_the_jvm_without_products(spark):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
     assert "HashAggregate" in plan
+
+
+def test_large_star_join_splits_a_hub(spark, scratch):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    joins = []
+
+    def stored(df, name):
+        df.write.parquet(f"{scratch}/{name}")
+        if name == "large":
+            joins.append(df)
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        others = spark.range(100_000, 110_000).select((F.col("id") + 10_000).alias("hi"), F.col("id").alias("lo"))
+        hub = spark.range(1, 60_000).select(F.col("id").alias("hi"), F.lit(0).cast("long").alias("lo"))
+        contraction_round(stored(hub.unionByName(others), "edges"), stored)
+        joins[0].collect()
+        assert "skew=true" in _plan(joins[0])
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -62,7 +62,7 @@ def _write_files(folder, contents):
 
 def test_directory_of_several_files(spark, scratch):
     folder = os.path.join(scratch, "edges")
-    _write_files(folder, {"falala-1": "a\tb\nb\tc\nc\td", "falala-2": "d\te\r\ne\tf\r\n"})
+    _write_files(folder, {"part-0": "a\tb\nb\tc\nc\td", "part-1": "d\te\r\ne\tf\r\n"})
     labels = connected_components(read_edges(spark, folder))
     assert groups(labels) == {"a": ["a", "b", "c", "d", "e", "f"]}
 
