@@ -58,13 +58,14 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def _table(digests: Column) -> Column:
-    def cell(part: int, at: int) -> Column:
-        inside = F.filter(digests, lambda d: _cell_in_part(d, part) == at)
+    def cell(i: Column) -> Column:
+        part, at = F.shiftright(i, PART_BITS), i.bitwiseAND(F.lit((1 << PART_BITS) - 1))
+        place = lambda d: F.call_function("shiftright", d, part * PART_BITS).bitwiseAND(_long((1 << PART_BITS) - 1))
         xor = lambda ds: F.aggregate(ds, _long(0), lambda x, d: x.bitwiseXOR(d))
-        return _let(inside, lambda ds: F.struct(F.size(ds).alias("n"), xor(ds).alias("digest")))
+        return _let(F.filter(digests, lambda d: place(d) == at), lambda ds: F.struct(F.size(ds).alias("n"), xor(ds).alias("digest")))
 
-    full = F.array(*[cell(part, at) for part in range(PARTS) for at in range(1 << PART_BITS)]).cast(f"array<{_CELL}>")
-    empty = F.array(*[F.struct(F.lit(0).alias("n"), _long(0).alias("digest"))] * CELLS)
+    full = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), cell).cast(f"array<{_CELL}>")
+    empty = F.array_repeat(F.struct(F.lit(0).alias("n"), _long(0).alias("digest")), CELLS)
     return F.when(F.size(digests) > 0, full).otherwise(empty)
 
 
@@ -72,10 +73,12 @@ def fingerprint_tables(text: Column) -> Column:
     """The ladder of tables of a text; a null text counts as empty."""
     digests = paragraph_digests(F.coalesce(text, F.lit("")))
 
-    def sample(ds: Column, rung: int) -> Column:
-        return ds if rung == 0 else F.filter(ds, lambda d: F.shiftrightunsigned(d, 64 - 2 * rung) == 0)
+    def sample(ds: Column, rung: Column) -> Column:
+        first_bits = lambda d: F.call_function("shiftrightunsigned", d, F.lit(64) - 2 * rung)
+        return F.when(rung == 0, ds).otherwise(F.filter(ds, lambda d: first_bits(d) == 0))
 
-    return _let(digests, lambda ds: F.array(*[_table(sample(ds, rung)) for rung in range(RUNGS)]))
+    rungs = F.sequence(F.lit(0), F.lit(RUNGS - 1))
+    return _let(digests, lambda ds: F.transform(rungs, lambda rung: _let(sample(ds, rung), _table)))
 
 
 def fingerprint_string(tables: Column) -> Column:
@@ -143,14 +146,17 @@ def differences(a: Column, b: Column) -> Column:
     if no table can be peeled.
     """
 
-    def rung(k: int) -> Column:
+    kind = "struct<found: array<struct<digest: long, n: int, at: int>>, size: int, rung: int>"
+
+    def rung(k: Column) -> Column:
         total = lambda t: F.aggregate(F.slice(t, 1, 1 << PART_BITS), F.lit(0), lambda n, c: n + c["n"])
         told = lambda found: F.when(
-            found.isNotNull(), F.struct(found.alias("found"), total(F.get(a, F.lit(k))).alias("size"), F.lit(k).alias("rung"))
+            found.isNotNull(), F.struct(found.alias("found"), total(F.get(a, k)).alias("size"), k.alias("rung"))
         )
-        return _let(_let(_subtract(F.get(a, F.lit(k)), F.get(b, F.lit(k))), _peel), told)
+        return _let(_let(_subtract(F.get(a, k), F.get(b, k)), _peel), told)
 
-    return F.coalesce(*[rung(k) for k in range(RUNGS)])
+    first = lambda known, k: F.when(known.isNotNull(), known).otherwise(rung(k).cast(kind))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(RUNGS - 1)), F.lit(None).cast(kind), first)
 
 
 def likeness(a: Column, b: Column) -> Column:
