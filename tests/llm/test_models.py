@@ -103,7 +103,8 @@ def test_boosted_trees_learn_an_interaction():
 
 def test_quality_prefers_good_text(spark):
     draw = random.Random(3)
-    vocabularies = prose(1, 200, "abcde").split(), prose(2, 200, "vwxyz0").split()
+    # Few words, so that the 50 labelled texts hold most word pairs.
+    vocabularies = prose(1, 25, "abcde").split(), prose(2, 25, "vwxyz0").split()
     good, poor = ([" ".join(draw.choices(words, k=80)) for _ in range(150)] for words in vocabularies)
     rows = [(i, t, 1) for i, t in enumerate(good + poor)] + [(900, None, 1), (901, "", 1), (0, good[0], 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
