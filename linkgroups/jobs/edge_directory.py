@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from linkgroups.functions import field_count, line_fields
 from linkgroups.jobs.sql_parts import CLEAN_LINE, EDGE_LINES_PARSED_SQL, components_sql
 from linkgroups.jobs.tables import table
-from linkgroups.operators.incidence import canonical_edges, edge_endpoints, neighbour_counts, vertices
+from linkgroups.operators.incidence import edge_endpoints, vertices
 from linkgroups.plans.components import RoundLimitExceeded, connected_components
 from linkgroups.plans.one_hop import run_merge_rounds
 from linkgroups.plans.stats import largest_components, size_histogram, size_quantiles
 from linkgroups.sources import storage
 from linkgroups.sources.edge_text import parse_edge_lines, split_quarantine
 from linkgroups.sources.label_text import read_labels, write_labels
+from linkgroups.sources.rounds import read_rounds
 
 
 def edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,33 +53,34 @@ def approx_distinct_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ends.agg(F.approx_count_distinct("node", 0.01).cast("double").alias("approx_vertices"))
 
 
+def lines_per_partner(edges: DataFrame) -> DataFrame:
+    """``(node, partner, n_lines)``: how many lines name both ids.
+
+    ``partner`` is the id itself for self-loops and null for lines with one id.
+    A hub's lines are counted per partner, so they spread over many tasks.
+    """
+    src, dst = F.col("src"), F.col("dst")
+    ends = F.array(
+        F.struct(src.alias("node"), dst.alias("partner")),
+        F.struct(F.when(~src.eqNullSafe(dst), dst).alias("node"), src.alias("partner")),
+    )
+    return edges.select(F.inline(ends)).where("node is not null").groupBy("node", "partner").agg(F.count("*").alias("n_lines"))
+
+
 def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex: distinct other ids it shares a line with, and lines with two ids naming it."""
-    edges = parsed_edges(spark, tables_dir)
-    both = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    line_counts = (
-        both.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("n_lines"))
-    )
-    return (
-        vertices(edges)
-        .join(neighbour_counts(edges), "node", "left")
-        .join(line_counts, "node", "left")
-        .select(
-            "node",
-            F.coalesce("n_neighbours", F.lit(0)).cast("long").alias("n_neighbours"),
-            F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-        )
+    lines = F.sum(F.when(F.col("partner").isNotNull(), F.col("n_lines")))
+    return lines_per_partner(parsed_edges(spark, tables_dir)).groupBy("node").agg(
+        F.count(F.when(F.col("partner") != F.col("node"), True)).alias("n_neighbours"),
+        F.coalesce(lines, F.lit(0)).cast("long").alias("n_lines"),
     )
 
 
 def isolated_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that never share a line with a different id."""
-    edges = parsed_edges(spark, tables_dir)
-    links = canonical_edges(edges)
-    linked = links.select(F.col("big").alias("node")).unionAll(links.select(F.col("small").alias("node")))
-    return vertices(edges).join(linked, "node", "left_anti")
+    linked = F.coalesce(F.col("partner") != F.col("node"), F.lit(False))
+    nodes = lines_per_partner(parsed_edges(spark, tables_dir)).groupBy("node").agg(F.max(linked).alias("linked"))
+    return nodes.where("not linked").select("node")
 
 
 def component_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,9 +152,19 @@ def components_edge_dir_strict(spark: SparkSession, tables_dir: str, work_dir: s
 
 
 def components_one_hop_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final labels of the one-hop rule, every round's tables kept in the round store."""
-    run = run_merge_rounds(parsed_edges(spark, tables_dir), keep=("labels", "labeled", "proposals"))
-    return run.labels
+    """Final labels of the one-hop rule; every round's tables and log stay in the round store."""
+    store = storage.new_run_dir(spark, "merge-rounds")
+    keep = ("labels", "labeled", "proposals")
+    return run_merge_rounds(parsed_edges(spark, tables_dir), keep=keep, store=store, log_dir=store).labels
+
+
+def edge_dir_run_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the one-hop rule, keep only the final labels and the log of its rounds, return the log."""
+    out = storage.new_run_dir(spark, "run-log", work_dir)
+    run = run_merge_rounds(parsed_edges(spark, tables_dir), store=f"{out}/rounds", log_dir=out)
+    write_labels(run.labels, f"{out}/labels")
+    storage.remove_own_dir(spark, f"{out}/rounds")
+    return read_rounds(spark, out, "log").select("round", "n_crossing", "n_components")
 
 
 def restart_after_stop(
@@ -179,6 +191,7 @@ __all__ = [
     "components_edge_dir_strict",
     "components_one_hop_rule",
     "distinct_vertices",
+    "edge_dir_run_log",
     "isolated_vertices",
     "largest_components_edge_dir",
     "quarantine_edge_lines",

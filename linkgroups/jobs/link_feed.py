@@ -260,9 +260,14 @@ def link_count_crossing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_crossing(crossing_links(spark, tables_dir))
 
 
-def link_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labels = saved_labels(spark, tables_dir)
-    return relabel(labels, link_best_merges(spark, tables_dir)).select("component", "node")
+def link_relabel(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The saved labels after one round of merges.
+
+    The merges are stored first, so that Spark can split a very large label when it joins.
+    """
+    path = storage.new_run_dir(spark, "merges", work_dir)
+    link_best_merges(spark, tables_dir).write.parquet(path)
+    return relabel(saved_labels(spark, tables_dir), spark.read.parquet(path))
 
 
 def merge_round_links(spark: SparkSession, tables_dir: str, rounds: int = MERGE_ROUNDS) -> DataFrame:

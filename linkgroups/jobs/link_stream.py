@@ -9,8 +9,10 @@ a checkpoint folder, so a restarted job resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkgroups.jobs.link_feed import COMPONENT_SIZES_SQL, COMPONENTS_LINKS_SQL, DEDUPE_LINKS_SQL
+from linkgroups.jobs.tables import table
 from linkgroups.sources import storage
 from linkgroups.streaming.components import latest_labels, latest_sizes, start_components
 from linkgroups.streaming.dedupe import read_clean, start_dedupe
@@ -94,14 +96,25 @@ def stream_component_sizes(spark: SparkSession, tables_dir: str, work_dir: str |
 def stream_components_watermark(
     spark: SparkSession, tables_dir: str, delay: str = WATERMARK_DELAY, work_dir: str | None = None
 ) -> DataFrame:
-    """Streaming components that drop links observed later than the watermark delay."""
+    """Streaming components that drop links observed later than the watermark delay.
+
+    The watermark moves on only between batches, so the feed is delivered month
+    by month of loading: a link is dropped if it was observed more than
+    ``delay`` before the newest link of the months before.
+    """
     out = storage.new_run_dir(spark, "stream-watermark", work_dir)
-    label_link_stream(spark, f"{tables_dir.rstrip('/')}/links.parquet", out, watermark=delay)
+    feed = table(spark, tables_dir, "links")
+    months = feed.select(F.date_trunc("month", "loaded_at").alias("month")).distinct().orderBy("month").collect()
+    starts = [row["month"] for row in months]
+    for start, end in zip(starts, [*starts[1:], None], strict=True):
+        delivered = feed.where(F.col("loaded_at") >= F.lit(start))
+        if end:
+            delivered = delivered.where(F.col("loaded_at") < F.lit(end))
+        delivered.write.mode("append").parquet(f"{out}/feed")
+        label_link_stream(spark, f"{out}/feed", out, watermark=delay)
     return latest_labels(spark, f"{out}/state") or _empty_labels(spark)
 
 
-
-
 # DuckDB statements of the same results, used by the tests: a stream consumed to
 # its end equals the batch job over the whole feed.
 

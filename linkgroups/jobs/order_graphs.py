@@ -8,13 +8,14 @@ customer, ``n`` nation, ``r`` region) because keys of different tables overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgroups.functions import id_with_prefix
 from linkgroups.jobs.sql_parts import components_sql
 from linkgroups.jobs.tables import table
 from linkgroups.plans.components import connected_components
+from linkgroups.sources import storage
 
 
 def order_part_edges(lineitem: DataFrame) -> DataFrame:
@@ -75,14 +76,18 @@ def components_multigraph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connected_components(multigraph_edges(table(spark, tables_dir, "lineitem")))
 
 
-def event_chain_edges(events: DataFrame) -> DataFrame:
-    """Each event linked to the next event of the same user in time order.
+def event_chain_edges(events: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Each event linked to the smallest event id of the same user.
 
-    The window is partitioned by user, so one user's events are ordered in one
-    task; the last event of a user becomes a vertex with no edge.
+    That connects the same events as linking each one to the next in time, but
+    no task has to order all events of a busy user. The smallest ids are stored
+    first, so that Spark can split a busy user's rows when it joins them.
     """
-    by_user = Window.partitionBy("user_id").orderBy(F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first())
-    return events.select(F.col("event_id").alias("src"), F.lead("event_id").over(by_user).alias("dst"))
+    path = storage.new_run_dir(events.sparkSession, "first-events", work_dir)
+    events.groupBy(F.col("user_id").alias("chain")).agg(F.min("event_id").alias("dst")).write.parquet(path)
+    firsts = events.sparkSession.read.parquet(path)
+    rows = events.select(F.col("event_id").alias("src"), "user_id")
+    return rows.join(firsts, F.col("user_id").eqNullSafe(F.col("chain"))).select("src", "dst")
 
 
 def components_event_chain(spark: SparkSession, tables_dir: str) -> DataFrame:

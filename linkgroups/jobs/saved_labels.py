@@ -58,17 +58,12 @@ def validate_label_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     well = two & ((F.col("n") == 2) | ((F.col("n") == 3) & (F.col("f3") == "0")))
     blank = (F.col("n") == 1) & (F.col("f1") == "")
     parsed = parsed.select("file", "f1", "f2", "n", blank.alias("blank"), well.alias("well"))
+    # Only well-formed lines are joined: blank lines would all meet under one key.
     good = parsed.where("well")
-    repeated = (
-        good.groupBy("f1", "f2").agg(F.count("*").alias("copies")).where(F.col("copies") > 1).select("f1", "f2")
-    )
-    conflicting = (
-        good.groupBy("f2").agg(F.count_distinct("f1").alias("n_labels")).where(F.col("n_labels") > 1).select("f2")
-    )
-    flagged = (
-        parsed.join(repeated.withColumn("is_repeated", F.lit(True)), ["f1", "f2"], "left")
-        .join(conflicting.withColumn("is_conflicting", F.lit(True)), "f2", "left")
-    )
+    repeated = good.groupBy("f1", "f2").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    conflicting = good.groupBy("f2").agg((F.min("f1") != F.max("f1")).alias("is_conflicting")).where("is_conflicting")
+    flagged = good.join(repeated, ["f1", "f2"], "left").join(conflicting, "f2", "left")
+    flagged = flagged.unionByName(parsed.where("not well"), allowMissingColumns=True)
 
     def n(cond):
         return F.count(F.when(cond, True)).cast("long")

@@ -7,6 +7,10 @@ further back), so each step joins only the frontier with the adjacency list
 instead of everything visited so far. Levels are written to the run folder,
 so the loop's lineage stays one level long. The number of steps is the
 greatest depth over all components.
+
+Vertices are searched by number, so long ids are read only before and after
+the loop. Links to vertices already reached are of no more use; they are
+dropped after 1, 2, 4, 8 and so on steps, so that later steps read less.
 """
 
 from __future__ import annotations
@@ -40,34 +44,37 @@ def hop_distances(
     """
     spark = edges.sparkSession
     store = storage.new_run_dir(spark, "distances", work_dir)
-    links = canonical_edges(edges, src, dst)
-    adjacency = write_round(
-        links.select(F.col("big").alias("node"), F.col("small").alias("next")).unionAll(
-            links.select(F.col("small").alias("node"), F.col("big").alias("next"))
-        ),
-        store,
-        "adjacency",
-        0,
+    numbered = labels.select("node", "component").withColumn("vid", F.monotonically_increasing_id())
+    numbered = write_round(numbered, store, "vertices", 0)
+    number = lambda end: numbered.select(F.col("node").alias(end), F.col("vid").alias(f"{end}_vid"))
+    links = canonical_edges(edges, src, dst).join(number("big"), "big").join(number("small"), "small")
+    both_ways = F.array(
+        F.struct(F.col("big_vid").alias("vid"), F.col("small_vid").alias("next")),
+        F.struct(F.col("small_vid").alias("vid"), F.col("big_vid").alias("next")),
     )
-    roots = labels.where(F.col("component") == F.col("node")).select("node", "component")
+    adjacency = write_round(links.select(F.inline(both_ways)), store, "adjacency", 0)
     previous = None
-    current = write_round(roots, store, "level", 0)
+    current = write_round(numbered.where(F.col("component") == F.col("node")).select("vid"), store, "level", 0)
     depth = 0
     while True:
-        reached = current.join(adjacency, "node").select(F.col("next").alias("node"), "component")
-        fresh = reached.join(current.select("node"), "node", "left_anti")
+        fresh = adjacency.join(current, "vid").select(F.col("next").alias("vid")).join(current, "vid", "left_anti")
         if previous is not None:
-            fresh = fresh.join(previous.select("node"), "node", "left_anti")
-        fresh = fresh.distinct()
-        nxt = write_round(fresh, store, "level", depth + 1)
-        if nxt.limit(1).count() == 0:
+            fresh = fresh.join(previous, "vid", "left_anti")
+        nxt = write_round(fresh.distinct(), store, "level", depth + 1)
+        if nxt.isEmpty():
             break
         depth += 1
         if max_depth is not None and depth > max_depth:
             raise DistanceLimitExceeded(f"search deeper than {max_depth} hops")
         previous, current = current, nxt
-    levels = read_rounds(spark, store, "level")
-    return levels.select("node", "component", F.col("round").alias("distance"))
+        if depth & (depth - 1) == 0:
+            reached = read_rounds(spark, store, "level").select(F.col("vid").alias("next"))
+            adjacency = write_round(adjacency.join(reached, "next", "left_anti"), store, "adjacency", depth)
+    levels = read_rounds(spark, store, "level").withColumnRenamed("round", "distance")
+    distances = write_round(numbered.join(levels, "vid").select("node", "component", "distance"), store, "distances", 0)
+    for name in ("vertices", "adjacency", "level"):
+        storage.remove_own_dir(spark, f"{store}/{name}")
+    return distances
 
 
 def component_depths(distances: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ over everything seen so far, whatever the batching.
 State lives in versioned folders ``labels/v=<batch id>``. A batch reads the
 newest complete version older than itself and overwrites its own version, so
 a batch replayed after a failure produces the same version again; together
-with the stream checkpoint nothing is lost or applied twice.
+with the stream checkpoint nothing is lost or applied twice. A run removes the
+versions that it wrote itself and no longer needs.
 """
 
 from __future__ import annotations
@@ -94,6 +95,8 @@ def start_components(
 ) -> StreamingQuery:
     """Maintain ``state/labels/v=<batch>`` (and ``sizes`` if asked) from an edge stream."""
 
+    written: list[int] = []
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         edges = batch.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
@@ -105,6 +108,12 @@ def start_components(
             stored = spark.read.parquet(target)
             sizes = stored.groupBy("component").agg(F.count("*").cast("long").alias("n_vertices"))
             sizes.write.mode("overwrite").parquet(f"{state}/sizes/v={batch_id}")
+        written.append(batch_id)
+        # The version before this one stays: this batch may have to be replayed.
+        for old in written[:-2]:
+            storage.remove_own_dir(spark, f"{state}/labels/v={old}")
+            storage.remove_own_dir(spark, f"{state}/sizes/v={old}")
+        del written[:-2]
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
