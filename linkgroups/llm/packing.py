@@ -39,7 +39,8 @@ class TokenCache(dict):
     words in a row. Emptied when full.
     """
 
-    LIMIT = 400_000
+    # About 200 MB of words.
+    LIMIT = 1_000_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -52,7 +53,8 @@ class TokenCache(dict):
         elif word[-1:] in (".", ",") and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            encoded = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, "<u4").tobytes()
         if len(word) <= 64:
             if len(self) >= self.LIMIT:
                 self.clear()
