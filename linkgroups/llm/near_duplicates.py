@@ -4,7 +4,8 @@ Texts are compared by the weighted Jaccard similarity of their five-word shingle
 weighted by term frequency and inverse document frequency. Improved consistent
 weighted sampling draws samples that two texts share with that probability;
 texts that agree in a band of samples are candidates, and their similarity is then
-computed from the whole texts.
+computed from the whole texts. Shingles can also be common because a text has very
+many copies, so samples and similarity are computed without document frequencies too.
 
 A band's group can be large, so its members are not compared with each other but
 with the member that shares most bands with others, which for edited copies is
@@ -114,22 +115,29 @@ def _sample(n: int, text: np.ndarray, shingles: np.ndarray, weight: np.ndarray)
 def bands(text: Column, weights: np.ndarray) -> Column:
     """Hashes of a text's bands of samples: single bands, then neighbouring bands together.
 
-    Null for texts without words.
+    Drawn by term frequency alone and, for texts with common shingles, once more with
+    ``weights``. Null for texts without words.
     """
 
     @F.arrow_udf("array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        out = np.zeros((len(texts), 2 * BANDS), np.int64)
+        out = np.zeros((len(texts), 2, 2 * BANDS), np.int64)
         for first, n, text, shingles, counts in _shingle_counts(texts):
-            samples = _sample(n, text, shingles, counts * weights[_counter(shingles)]).reshape(n, BANDS, ROWS)
-            band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
-            for row in range(ROWS):
-                band = mix(band * np.uint64(0x9E3779B97F4A7C15) + samples[:, :, row])
-            band = np.where(samples[:, :, 0] == 0, np.uint64(0), band)
-            out[first : first + n, :BANDS] = band.view(np.int64)
-            out[first : first + n, BANDS:] = np.where(band == 0, band, mix(band + np.roll(band, 1, 1) * np.uint64(3))).view(np.int64)
-        offsets = pa.array(np.arange(len(texts) + 1) * 2 * BANDS, pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(out.ravel()), mask=pa.array(out[:, 0] == 0))
+            weight = weights[_counter(shingles)]
+            # Without common shingles, both kinds of samples are the same.
+            common = (np.bincount(text, weight < 1, minlength=n) > 0)[text]
+            weighted = text[common], shingles[common], (counts * weight)[common]
+            for kind, drawn_from in enumerate([(text, shingles, counts), weighted]):
+                samples = _sample(n, *drawn_from).reshape(n, BANDS, ROWS)
+                band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
+                for row in range(ROWS):
+                    band = mix(band * np.uint64(0x9E3779B97F4A7C15) + samples[:, :, row])
+                band = np.where(samples[:, :, 0] == 0, np.uint64(0), band)
+                out[first : first + n, kind, :BANDS] = band.view(np.int64)
+                out[first : first + n, kind, BANDS:] = np.where(band == 0, band, mix(band + np.roll(band, 1, 1) * np.uint64(3))).view(np.int64)
+        out = out.reshape(len(texts), 4 * BANDS)
+        offsets = pa.array(np.append(0, np.cumsum((out != 0).sum(1))), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(out[out != 0]), mask=pa.array(out[:, 0] == 0))
 
     return sketch(text)
 

@@ -32,6 +32,19 @@ def test_near_duplicates(spark):
     assert near_duplicates.group_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_that_make_up_most_of_the_table_share_bands(spark):
+    base = prose(1, 3000).split()
+    draw = random.Random(4)
+    texts = [" ".join(base)]
+    for i in range(60):
+        at = set(draw.sample(range(0, 3000, 5), 60))
+        texts.append(" ".join(f"changed{i}x{k}" if k in at else w for k, w in enumerate(base)))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *(prose(1000 + i, 60) for i in range(10))])], "doc_id long, text string")
+    weights = near_duplicates.shingle_weights(docs)
+    original, *copies = docs.where("doc_id <= 60").orderBy("doc_id").select(near_duplicates.bands(F.col("text"), weights)).collect()
+    assert all(set(original[0]) & set(copy[0]) for copy in copies)
+
+
 def test_fill_finds_the_best_sum():
     draw = random.Random(5)
     for _ in range(200):
