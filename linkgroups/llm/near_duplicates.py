@@ -7,13 +7,17 @@ texts that agree in a band of samples are candidates, and their similarity is th
 computed from the whole texts. Shingles can also be common because a text has very
 many copies, so samples and similarity are computed without document frequencies too.
 
-A band's group can be large, so its members are not compared with each other but
-with the member that shares most bands with others, which for edited copies is
-the text closest to the original. Connected components join these links.
+A band's group can be large, so its members are first compared only with the one
+that shares most bands with others, which for edited copies is the text closest to
+the original. Connected components join these links. Only members that are still in
+different classes are then compared with each other.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +36,9 @@ BANDS = 25
 ROWS = 5
 SAMPLES = BANDS * ROWS
 
+# Members of a band that lead at once after the first leader.
+LEADERS = 16
+
 # Shingles in more than this share of all documents weigh less.
 COMMON = 0.01
 COUNTERS = 1 << 18
@@ -171,26 +178,62 @@ def similarity(a: Column, b: Column, weights: np.ndarray) -> Column:
     return compare(a, b)
 
 
-def candidate_pairs(banded: DataFrame, work_dir: str) -> DataFrame:
-    """``(leader, node)`` pairs of texts that share a band, from ``(node, bands)``.
+def shared_bands(banded: DataFrame, work_dir: str) -> DataFrame:
+    """``(band, node, size)`` of the bands that several texts have, from ``(node, bands)``."""
+    spark = banded.sparkSession
+    rows = banded.select("node", F.explode("bands").alias("band"))
+    rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").write.parquet(f"{work_dir}/shared")
+    rows.join(spark.read.parquet(f"{work_dir}/shared"), "band").write.parquet(f"{work_dir}/members")
+    return spark.read.parquet(f"{work_dir}/members")
+
+
+def join_copies(members: DataFrame, copies: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
+    """``(component, node)`` of texts joined by links between copies, from ``shared_bands``.
+
+    ``copies`` keeps those of the pairs ``(leader, node)`` that are copies. First each
+    band's leader is compared with the other members. Members outside its class then
+    lead in turn, up to ``LEADERS`` of a band at once and each time as many times more,
+    until all pairs of different classes that share a band have been compared.
 
     Tables are stored between steps, so that Spark can split the groups of very
     common bands when it joins.
     """
-    spark = banded.sparkSession
+    spark = members.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work_dir}/{name}")
         return spark.read.parquet(f"{work_dir}/{name}")
 
-    rows = banded.select("node", F.explode("bands").alias("band"))
-    shared = stored(rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared")
-    members = stored(rows.join(shared, "band"), "members")
     ties = stored(members.groupBy("node").agg(F.sum(F.log("size")).alias("ties")), "ties")
     ranked = members.join(ties, "node").select("band", F.struct("ties", "node").alias("member"))
     leaders = stored(ranked.groupBy("band").agg(F.max("member.node").alias("any"), F.max("member").alias("leader")), "leaders")
-    pairs = members.join(leaders.select("band", F.col("leader.node").alias("leader")), "band")
-    return stored(pairs.where("leader != node").select("leader", "node").distinct(), "pairs")
+    leaders = leaders.select("band", F.col("leader.node").alias("leader"))
+    pairs = stored(members.join(leaders, "band").where("leader != node").select("leader", "node").distinct(), "pairs")
+    links = stored(copies(pairs), "links")
+
+    # The only pair of a band of two has been compared.
+    members, led, at_once = members.where("size > 2").select("band", "node"), leaders, LEADERS
+    for turn in itertools.count(1):
+        labels = connected_components(links, "leader", "node", work_dir=work_dir)
+        classed = members.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+        mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+        members = stored(classed.join(mixed.select("band"), "band"), f"members-{turn}")
+        main = members.join(leaders.withColumnRenamed("leader", "node"), ["band", "node"]).select("band", F.col("class").alias("main"))
+        waiting = members.join(main, "band").where("class != main").drop("main")
+        waiting = stored(waiting.join(led.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti"), f"waiting-{turn}")
+        if waiting.isEmpty():
+            return labels
+        sizes = waiting.groupBy("band").agg(F.count("*").alias("size"))
+        place = F.when(F.col("size") > at_once, F.pmod(F.xxhash64("node"), F.lit(at_once))).otherwise(F.col("node"))
+        chosen = waiting.join(sizes, "band").groupBy("band", place.alias("place")).agg(F.max(F.struct("node", "class")).alias("first"))
+        chosen = stored(chosen.select("band", F.col("first.node").alias("leader"), F.col("first.class").alias("leader_class")), f"leaders-{turn}")
+        both = members.join(chosen, "band").where("class != leader_class")
+        both = both.select("leader", "node", F.least("leader", "node").alias("low"), F.greatest("leader", "node").alias("high"))
+        known = pairs.select(F.least("leader", "node").alias("low"), F.greatest("leader", "node").alias("high"))
+        new = both.dropDuplicates(["low", "high"]).join(known, ["low", "high"], "left_anti")
+        new = stored(new.select("leader", "node"), f"pairs-{turn}")
+        links = links.unionByName(stored(copies(new), f"links-{turn}"))
+        pairs, led, at_once = pairs.unionByName(new), led.unionByName(chosen.select("band", "leader")), at_once * LEADERS
 
 
 def group_copies(
@@ -214,19 +257,21 @@ def group_copies(
     distinct.withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
 
-    pairs = candidate_pairs(nodes.where("bands is not null").select("node", "bands"), path)
-    involved = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct().join(nodes.drop("bands"), "node")
+    members = shared_bands(nodes.where("bands is not null").select("node", "bands"), path)
+    involved = members.select("node").distinct().join(nodes.drop("bands"), "node")
     involved.write.parquet(f"{path}/involved")
     involved = spark.read.parquet(f"{path}/involved").withColumnRenamed("text_key", "node_key")
     same = (F.col("text_key") == F.col("node_key")) & F.col("id").eqNullSafe(F.col("first_id"))
     texts.join(involved, same).select("node", "text").write.parquet(f"{path}/texts")
     whole = spark.read.parquet(f"{path}/texts")
 
-    both = pairs.join(whole, "node").withColumnRenamed("text", "node_text")
-    both = both.join(whole.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    links = both.withColumn("similarity", similarity(F.col("leader_text"), F.col("node_text"), weights))
-    links = links.where(F.col("similarity") >= SIMILARITY).select("leader", "node")
-    labels = connected_components(links, "leader", "node", work_dir=work_dir)
+    def copies(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(whole, "node").withColumnRenamed("text", "node_text")
+        both = both.join(whole.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
+        links = both.withColumn("similarity", similarity(F.col("leader_text"), F.col("node_text"), weights))
+        return links.where(F.col("similarity") >= SIMILARITY).select("leader", "node")
+
+    labels = join_copies(members, copies, path)
 
     classed = nodes.select("node", "text_key", "first_id").join(labels, "node", "left")
     classed = classed.withColumn("component", F.coalesce("component", "node"))

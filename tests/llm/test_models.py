@@ -45,6 +45,21 @@ def test_copies_that_make_up_most_of_the_table_share_bands(spark):
     assert all(set(original[0]) & set(copy[0]) for copy in copies)
 
 
+def test_every_pair_of_classes_in_a_band_is_compared(spark, scratch):
+    # One band of 60 texts in chains of three, which only links between neighbours hold together.
+    members = spark.createDataFrame([(7, i, 60) for i in range(60)] + [(8, i, 2) for i in (100, 101)], "band long, node long, size long")
+    neighbours = (F.abs(F.col("leader") - F.col("node")) == 1) & (F.floor(F.col("leader") / 3) == F.floor(F.col("node") / 3))
+    seen = []
+
+    def copies(pairs):
+        seen.extend((min(r), max(r)) for r in pairs.collect())
+        return pairs.where(neighbours)
+
+    labels = near_duplicates.join_copies(members, copies, scratch).collect()
+    assert {r["node"]: r["component"] for r in labels} == {i: i // 3 * 3 for i in range(60)} | {100: 100, 101: 100}
+    assert len(seen) == len(set(seen))
+
+
 def test_fill_finds_the_best_sum():
     draw = random.Random(5)
     for _ in range(200):
