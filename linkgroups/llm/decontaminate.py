@@ -1,17 +1,18 @@
 """Find passages of benchmark items in documents.
 
-Windows as long as an item get a SimHash fingerprint. Fingerprints are cut into
-more blocks than the radius has bits, so two fingerprints within the radius agree
-in at least one block, and an ordinary join on blocks finds them all. The
-weighted similarity of five-word shingles then decides.
-
-A window can only pass that last test if it shares a shingle with the item, so
-only windows laid over a shared shingle are fingerprinted.
+Windows as long as an item are laid over every shingle of five words that a
+document shares with one. The weighted similarity of their shingles decides.
+
+A window that is similar enough has most of the item's shingles. So it has one at
+least of any few that together weigh more than may be missing, and an ordinary join
+on the item's rarest ones finds all windows to compare it with. The SimHash
+fingerprints' distance is reported, but rules nothing out: a few changed words at a
+passage's end can flip a third of the bits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgroups.jobs.tables import table
@@ -20,10 +21,6 @@ from linkgroups.sources import storage
 SHINGLE = 5
 SIMILARITY = 0.8
 
-# Fingerprints of 64 bits; copies that reach SIMILARITY differ in about 5 of them.
-RADIUS = 11
-BLOCK_BITS = 64 // (RADIUS + 1)
-
 
 def words(text: Column) -> Column:
     """Lower-case words of ``text`` without punctuation; an empty array for null."""
@@ -47,13 +44,6 @@ def simhash(window: Column) -> Column:
     )
 
 
-def blocks(fingerprint: Column) -> Column:
-    """The fingerprint's ``RADIUS + 1`` blocks as an array of (number, bits)."""
-    mask = F.lit((1 << BLOCK_BITS) - 1).cast("long")
-    part = lambda k: F.shiftright(fingerprint, k * BLOCK_BITS).bitwiseAND(mask)
-    return F.array(*[F.struct(F.lit(k).alias("block"), part(k).alias("bits")) for k in range(RADIUS + 1)])
-
-
 def shingles(window: Column) -> Column:
     """Distinct five-word shingles of an array of words."""
     starts = F.sequence(F.lit(1), F.size(window) - (SHINGLE - 1))
@@ -67,6 +57,21 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return both / (weight(a) + weight(b) - both)
 
 
+def rare_shingles(items: DataFrame) -> DataFrame:
+    """``items`` with the hash of each of an item's rarest shingles, as ``shingle``.
+
+    Together they weigh more than a window of similarity ``SIMILARITY`` can lack.
+    """
+    every = items.select("*", F.explode(shingles(F.col("item_words"))).alias("text"))
+    every = every.select("item", "item_words", F.xxhash64("text").alias("shingle"), F.length("text").alias("weight"))
+    counted = every.join(every.groupBy("shingle").agg(F.count("*").alias("n_items")), "shingle")
+    item = Window.partitionBy("item", "item_words")
+    rarer = item.orderBy("n_items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("weight").over(rarer), F.lit(0))
+    counted = counted.withColumns({"before": before, "total": F.sum("weight").over(item)})
+    return counted.where(F.col("before") <= (1 - SIMILARITY) * F.col("total") + 1e-6).select("item", "item_words", "shingle")
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -106,17 +111,16 @@ def find_leaks(
     # A copy cut off by the text's start or end gets the window that still fits.
     start = F.greatest(F.lit(0), F.least("begin", F.size("words") - F.col("n_words")))
     windows = found.select("id", start.alias("start"), "n_words", F.slice("words", start + 1, F.col("n_words")).alias("window"))
-    windows = windows.distinct().withColumn("print", simhash(F.col("window")))
+    windows = windows.distinct()
 
-    targets = items.select("item", "item_words", F.size("item_words").alias("n_words"), simhash(F.col("item_words")).alias("item_print"))
-    near = windows.select("*", F.inline(blocks(F.col("print")))).join(
-        targets.select("*", F.inline(blocks(F.col("item_print")))), ["n_words", "block", "bits"]
-    )
-    near = near.withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))).where(F.col("distance") <= RADIUS)
-    near = near.drop("block", "bits", "print", "item_print").distinct()
+    rare = rare_shingles(items).withColumn("n_words", F.size("item_words"))
+    parts = F.transform(shingles(F.col("window")), lambda s: F.xxhash64(s))
+    near = windows.select("*", F.explode(parts).alias("shingle")).join(rare, ["n_words", "shingle"]).drop("shingle").distinct()
     scored = near.withColumn("similarity", weighted_similarity(shingles(F.col("window")), shingles(F.col("item_words"))))
-    return scored.where(F.col("similarity") >= SIMILARITY).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "start", "n_words", "distance", "similarity"
+    scored = scored.where(F.col("similarity") >= SIMILARITY)
+    distance = F.bit_count(simhash(F.col("window")).bitwiseXOR(simhash(F.col("item_words"))))
+    return scored.select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "start", "n_words", distance.alias("distance"), "similarity"
     )
 
 

@@ -81,6 +81,23 @@ def test_benchmark_leaks(spark):
     assert decontaminate.find_leaks(docs.limit(0), items).count() == 0 == decontaminate.find_leaks(docs, items.limit(0)).count()
 
 
+def test_leaks_with_another_ending(spark):
+    items, docs = [], []
+    for i in range(200):
+        item = prose(100 + i, 30).split()
+        items.append((i, " ".join(item)))
+        # The longer a word, the more it moves a fingerprint.
+        docs.append((i, " ".join([*item[:-2], prose(-i, 1) * 3, prose(-i - 1000, 1) * 3])))
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    both = docs.join(items.withColumnRenamed("text", "item"), F.col("doc_id") == F.col("item_id"))
+    parts = lambda c: decontaminate.shingles(decontaminate.words(F.col(c)))
+    alike = both.where(decontaminate.weighted_similarity(parts("text"), parts("item")) >= 0.8)
+    expected = {r[0] for r in alike.select("doc_id").collect()}
+    leaks = decontaminate.find_leaks(docs, items).collect()
+    assert len(expected) > 50 and {r["doc_id"] for r in leaks} == expected
+    assert max(r["distance"] for r in leaks) > 11
+
+
 def test_fingerprints_recover_the_paragraphs_that_differ(spark):
     lines = [prose(i, 6) for i in range(60)]
     pairs = [
