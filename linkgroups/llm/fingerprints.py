@@ -8,6 +8,9 @@ A table of fixed size can only hold so many differences. The fingerprint therefo
 has a ladder of tables, each made of a quarter of the digests of the one before
 and so four times as large for what it holds. When peeling fails, the next one is
 tried, and the share of equal paragraphs is taken from its sample.
+
+Where both texts are at hand nothing is sampled: a table that can't be peeled is
+replaced by one with four times the cells, until all differing digests are recovered.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ CELLS = PARTS << PART_BITS
 # Tables in a fingerprint. The last one copes with some 18 * 4**7 differences.
 RUNGS = 8
 
+# Times a table can grow fourfold: each takes two of a digest's upper bits.
+GROWTHS = 12
+
 # Rounds of peeling; a table that can be emptied rarely takes more than five.
 ROUNDS = 7
 
@@ -71,8 +77,10 @@ def _table(digests: Column) -> Column:
 
 def fingerprint_tables(text: Column) -> Column:
     """The ladder of tables of a text; a null text counts as empty."""
-    digests = paragraph_digests(F.coalesce(text, F.lit("")))
+    return _ladder(paragraph_digests(F.coalesce(text, F.lit(""))))
 
+
+def _ladder(digests: Column) -> Column:
     def sample(ds: Column, rung: Column) -> Column:
         first_bits = lambda d: F.call_function("shiftrightunsigned", d, F.lit(64) - 2 * rung)
         return F.when(rung == 0, ds).otherwise(F.filter(ds, lambda d: first_bits(d) == 0))
@@ -174,6 +182,42 @@ def likeness(a: Column, b: Column) -> Column:
     return F.coalesce(_let(differences(a, b), share), F.lit(0.0))
 
 
+def all_differences(a: Column, b: Column) -> Column:
+    """All digests that only one of two texts has, from the ``paragraph_digests`` of both.
+
+    An array of ``(digest, n, ...)``, ``n`` 1 for paragraphs of ``a`` only and -1 for
+    ``b`` only. A larger table is made of four of the old size, each for a quarter of the
+    digests; quarters that can be peeled need not grow further.
+    """
+    found = "array<struct<digest: long, n: int, at: int>>"
+
+    def quarters(pair: Column, growth: Column) -> Column:
+        place = lambda d: F.call_function("shiftrightunsigned", d, F.lit(62) - 2 * growth).bitwiseAND(_long(3))
+        part = lambda ds, q: F.filter(ds, lambda d: place(d) == q)
+        return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda q: F.struct(part(pair["a"], q).alias("a"), part(pair["b"], q).alias("b")))
+
+    def grow(state: Column, growth: Column) -> Column:
+        peeled = lambda p: _let(_subtract(_table(p["a"]), _table(p["b"])), _peel)
+        tried = F.transform(state["open"], lambda p: F.struct(peeled(p).alias("found"), p.alias("pair")))
+        told = lambda ts: F.flatten(F.transform(F.filter(ts, lambda t: t["found"].isNotNull()), lambda t: t["found"]))
+        left = lambda ts: F.flatten(F.transform(F.filter(ts, lambda t: t["found"].isNull()), lambda t: quarters(t["pair"], growth)))
+        return _let(tried, lambda ts: F.struct(F.concat(state["found"], told(ts)).alias("found"), left(ts).alias("open")))
+
+    start = F.struct(F.array().cast(found).alias("found"), F.array(F.struct(a.alias("a"), b.alias("b"))).alias("open"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(GROWTHS)), start, grow, lambda s: F.when(F.size(s["open"]) == 0, s["found"]))
+
+
+def exact_likeness(a: Column, b: Column) -> Column:
+    """Share of paragraphs that two texts have in common, of all that either has, from their ``paragraph_digests``."""
+
+    def share(found: Column) -> Column:
+        added = F.size(F.filter(found, lambda f: f["n"] < 0))
+        either = F.size(a) + added
+        return F.when(either > 0, (either - F.size(found)) / either).otherwise(1.0)
+
+    return _let(all_differences(a, b), share)
+
+
 def compare_versions(versions: DataFrame, *, text_col: str, other_cols: dict[str, str]) -> DataFrame:
     """Fingerprint ``text_col`` and compare it with other texts of the same row.
 
@@ -182,8 +226,8 @@ def compare_versions(versions: DataFrame, *, text_col: str, other_cols: dict[str
     and other columns stay as they are; null texts count as empty.
     """
     texts = [text_col, *other_cols]
-    tables = {c: f"{c}_tables" for c in texts}
-    made = versions.withColumns({tables[c]: fingerprint_tables(F.col(c)) for c in texts})
-    # A step of its own, or the tables would be computed anew for each use.
-    made = made.withColumns({name: likeness(F.col(tables[text_col]), F.col(tables[c])) for c, name in other_cols.items()})
-    return made.withColumns({f"{c}_fingerprint": fingerprint_string(F.col(tables[c])) for c in texts}).drop(*tables.values())
+    digests = {c: f"{c}_digests" for c in texts}
+    made = versions.withColumns({digests[c]: paragraph_digests(F.coalesce(F.col(c), F.lit(""))) for c in texts})
+    # A step of its own, or the digests would be computed anew for each use.
+    made = made.withColumns({name: exact_likeness(F.col(digests[text_col]), F.col(digests[c])) for c, name in other_cols.items()})
+    return made.withColumns({f"{c}_fingerprint": fingerprint_string(_ladder(F.col(digests[c]))) for c in texts}).drop(*digests.values())

@@ -120,3 +120,16 @@ def test_fingerprints_recover_the_paragraphs_that_differ(spark):
     assert [r["near"] for r in digests[2:5]] == [0.0, 1.0, 0.0]
     # Told from the few paragraphs in a sample, as 59 differences are too many for the whole table.
     assert digests[5]["d"]["rung"] > 0 and digests[5]["near"] < 0.5
+
+
+def test_versions_with_many_differences_are_compared_in_full(spark):
+    lines = [prose(i, 6) for i in range(900)]
+    texts = [(lines[:60], lines[20:80]), (lines[:700], lines[300:900]), (lines[:1], lines[:90]), (lines[:40], lines[:40]), ([], [])]
+    df = spark.createDataFrame([(i, "\n".join(a), "\n".join(b)) for i, (a, b) in enumerate(texts)], "i int, a string, b string")
+    near = {r["i"]: r["near"] for r in fingerprints.compare_versions(df, text_col="a", other_cols={"b": "near"}).collect()}
+    for i, (a, b) in enumerate(texts):
+        assert abs(near[i] - (len(set(a) & set(b)) / len(set(a) | set(b)) if a else 1)) < 1e-9
+    df = df.select(fingerprints.paragraph_digests(F.col("a")).alias("a"), fingerprints.paragraph_digests(F.col("b")).alias("b"))
+    for r in df.withColumn("found", fingerprints.all_differences(F.col("a"), F.col("b"))).collect():
+        a, b = set(r["a"]), set(r["b"])
+        assert sorted((f["digest"], f["n"]) for f in r["found"]) == sorted([(x, 1) for x in a - b] + [(x, -1) for x in b - a])
