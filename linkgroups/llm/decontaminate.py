@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgroups.jobs.tables import table
+from linkgroups.llm.near_duplicates import document_key
 from linkgroups.sources import storage
 
 SHINGLE = 5
@@ -127,14 +128,16 @@ def find_leaks(
 def drop_leaked(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that repeat a benchmark item, all columns kept.
 
-    Rows with a null id stay unless such a row repeats an item.
+    Other texts with the same id as a leaking one, or also without an id, stay.
     """
     spark = docs.sparkSession
     path = storage.new_run_dir(spark, "leaks")
-    # Stored first, so that Spark knows how few ids there are and need not shuffle the texts.
-    find_leaks(docs, items, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("leaked_id")).distinct().write.parquet(path)
-    leaked = spark.read.parquet(path)
-    return docs.join(leaked, docs[id_col].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    key = document_key(id_col, text_col)
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    leaks = find_leaks(keyed, items, id_col="key", text_col="text")
+    # Stored first, so that Spark knows how few keys there are and need not shuffle the texts.
+    leaks.select(F.col("key").alias("leaked key")).distinct().write.parquet(path)
+    return docs.join(spark.read.parquet(path), key.eqNullSafe(F.col("leaked key")), "left_anti")
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

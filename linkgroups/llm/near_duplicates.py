@@ -264,6 +264,9 @@ def group_copies(
     same = (F.col("text_key") == F.col("node_key")) & F.col("id").eqNullSafe(F.col("first_id"))
     texts.join(involved, same).select("node", "text").write.parquet(f"{path}/texts")
     whole = spark.read.parquet(f"{path}/texts")
+    if whole.count() > involved.count():
+        # Rows that repeat both id and text.
+        whole = whole.dropDuplicates(["node"])
 
     def copies(pairs: DataFrame) -> DataFrame:
         both = pairs.join(whole, "node").withColumnRenamed("text", "node_text")
@@ -281,20 +284,27 @@ def group_copies(
     return sketches.select("id", "text_key").join(classes, "text_key").select(F.col("id").alias(id_col), "class_id", "text_key")
 
 
+def document_key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart even if ids are null or repeated: id and text. Null ids come last."""
+    text_key = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), text_key.alias("text_key"))
+
+
 def keep_one(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of copies, the one with the smallest id, all columns kept."""
+    """One document of each group of copies, the one with the smallest id, all columns kept.
+
+    Different texts with the same id, or without one, are different documents.
+    """
     spark = docs.sparkSession
-    groups = group_copies(docs, id_col=id_col, text_col=text_col)
+    key = document_key(id_col, text_col)
+    groups = group_copies(docs.select(key.alias("key"), F.col(text_col).alias("text")), id_col="key", text_col="text")
     path = storage.new_run_dir(spark, "copies")
     # Stored first, so that Spark knows how few rows there are and need not shuffle the texts.
-    extra = groups.where(~F.col(id_col).eqNullSafe(F.col("class_id")))
-    extra.select(F.col(id_col).alias("extra_id"), F.col("text_key").alias("extra_key")).distinct().write.parquet(path)
-    extra = spark.read.parquet(path)
-    text_key = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    kept = docs.join(extra, docs[id_col].eqNullSafe(extra["extra_id"]) & (text_key == extra["extra_key"]), "left_anti")
-    sizes = groups.agg(F.count("*"), F.count_distinct(F.struct(id_col))).first()
-    # Only rows that repeat an id can still be copies of a row that stays.
-    return kept if sizes[0] == sizes[1] else kept.dropDuplicates([id_col])
+    groups.where(~F.col("key").eqNullSafe(F.col("class_id"))).select(F.col("key").alias("extra key")).distinct().write.parquet(path)
+    kept = docs.join(spark.read.parquet(path), key.eqNullSafe(F.col("extra key")), "left_anti")
+    sizes = groups.agg(F.count("*"), F.count_distinct("key")).first()
+    # Only rows that repeat both id and text can still be copies of a row that stays.
+    return kept if sizes[0] == sizes[1] else kept.withColumn("document key", key).dropDuplicates(["document key"]).drop("document key")
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

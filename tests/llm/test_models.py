@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkgroups.llm import near_duplicates, packing, personal_data, quality, toxicity
+from linkgroups.llm import decontaminate, near_duplicates, packing, personal_data, quality, toxicity
 from linkgroups.llm.boosting import fit_trees
 
 
@@ -60,6 +60,16 @@ def test_every_pair_of_classes_in_a_band_is_compared(spark, scratch):
     assert len(seen) == len(set(seen))
 
 
+def test_documents_with_null_or_repeated_ids_are_told_apart(spark):
+    a, b, c, d = (prose(i, 40) for i in range(4))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, a)], "doc_id long, text string")
+    kept = near_duplicates.keep_one(docs)
+    assert sorted(r["text"] for r in kept.collect()) == sorted([a, b, c, d])
+    assert kept.where("doc_id = 2").count() == 1
+    items = spark.createDataFrame([(1, b), (2, c)], "item_id long, text string")
+    assert sorted(r["text"] for r in decontaminate.drop_leaked(docs, items).collect()) == sorted([a, a, d, d])
+
+
 def test_fill_finds_the_best_sum():
     draw = random.Random(5)
     for _ in range(200):
