@@ -1,5 +1,13 @@
 """Known licences: full texts, and the short notices that name a licence."""
 
+from pathlib import Path
+
+# Long full texts, one file for each SPDX id.
+LONG_TEXTS = Path(__file__).parent / "licenses"
+
+# What may follow, on how to apply the licence, is often left out or filled in.
+END = "END OF TERMS AND CONDITIONS"
+
 # SPDX id -> names by which notices call the licence.
 NAMES = {
     "MIT": ["MIT License", "MIT"],
@@ -100,8 +108,14 @@ TITLES = {
 }
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """``(licence, text)`` of the texts in ``LONG_TEXTS``, whole and cut off after ``END``."""
+    texts = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(LONG_TEXTS.glob("*.txt"))]
+    return texts + [(spdx, text[: text.index(END) + len(END)]) for spdx, text in texts if END in text]
+
+
 def known_texts() -> list[tuple[str, str]]:
     """``(licence, text)`` of every known full text, with and without title, and every notice."""
     full = [(spdx, title + body) for spdx, body in TEXTS.items() for title in ["", *(f"{t}\n\n" for t in TITLES[spdx])]]
     notices = [(spdx, form.format(name)) for spdx, names in NAMES.items() for name in names for form in NOTICES]
-    return full + notices + [(spdx, text) for spdx, texts in OTHER_NOTICES.items() for text in texts]
+    return full + long_texts() + notices + [(spdx, text) for spdx, texts in OTHER_NOTICES.items() for text in texts]

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from linkgroups.llm import decontaminate, fingerprints, license_scan, url_rules
-from linkgroups.llm.license_texts import TEXTS
+from linkgroups.llm.license_texts import LONG_TEXTS, TEXTS
 
 
 def prose(seed, n):
@@ -57,6 +57,15 @@ def test_licenses(spark):
     assert license_scan.find_licenses(docs.limit(0), known).count() == 0
 
 
+def test_long_license_texts(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = [(LONG_TEXTS / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    texts.append(texts[0].split("   APPENDIX:")[0])
+    docs = spark.createDataFrame([(i, t.upper()) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.known_digests(spark)).collect()
+    assert {r["doc_id"]: r["text_license"] for r in found} == dict(enumerate([*names, "Apache-2.0"]))
+
+
 def test_benchmark_leaks(spark):
     item, other = prose(1, 40), prose(2, 30)
     changed = item.split()
