@@ -16,19 +16,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Made on first use by sessions that run in one process and configure no folder.
+_local_root: str | None = None
+
+
 class WorkDirUnavailable(RuntimeError):
     """Raised when no shared working folder is configured."""
 
 
 def work_root(spark: SparkSession, work_dir: str | None = None) -> str:
     """The folder under which a job creates its own working subfolder."""
+    global _local_root
     if work_dir:
         return work_dir.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         # All tasks run in this process, so a folder of this machine is shared by them.
-        configured = tempfile.mkdtemp(prefix="linkgroups-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = _local_root = _local_root or tempfile.mkdtemp(prefix="linkgroups-")
     if configured:
         return configured.rstrip("/")
     raise WorkDirUnavailable(

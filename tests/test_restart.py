@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgroups import RoundLimitExceeded, connected_components
 from linkgroups.plans.components import components_with_rounds
+from linkgroups.sources import storage
 
 
 def test_restart_continues_from_the_last_round(spark, scratch):
@@ -37,3 +38,18 @@ def test_restart_after_each_round_gives_the_same_labels(spark, scratch):
         except RoundLimitExceeded:
             stops += 1
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_work_folder_without_a_setting(spark, monkeypatch):
+    """A session in one process that names no checkpoint folder gets one folder of its own, and keeps it."""
+
+    class Unset:
+        sparkContext = spark.sparkContext
+
+        class conf:
+            get = staticmethod(lambda key, default=None: default)
+
+    monkeypatch.setattr(storage, "_local_root", None)
+    root = storage.work_root(Unset)
+    assert os.path.isdir(root)
+    assert storage.work_root(Unset) == root
