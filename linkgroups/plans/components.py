@@ -14,8 +14,7 @@ SoCC 2014). The edge set is kept as pairs ``(hi, lo)`` with ``hi > lo``:
 
 Both steps are a grouped ``min`` joined back to the edges, so a hub's
 neighbourhood is never gathered into one task: the ``min`` is combined on the map
-side and stored, so that both sides of the join come straight from a shuffle and
-adaptive execution can split a hub's partition. The loop stops
+side, and adaptive execution can split a hub's edges in the join. The loop stops
 when the edges form disjoint stars rooted at each component's minimum, which
 takes O(log^2 n) rounds instead of one round per hop of the component's depth.
 
@@ -33,7 +32,6 @@ Scale notes:
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,43 +86,48 @@ def endpoint_pairs(edges: DataFrame, src: str = "src", dst: str = "dst", by: tup
     )
 
 
-def _large_star(edges: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    # m(u): the smallest of u and its smaller neighbours (larger ones cannot win).
-    smallest = stored(edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m")), "minima")
-    moved = edges.join(smallest, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
-    return stored(moved.distinct(), "large")
+def _join_minima(edges: DataFrame, at: str, minima: DataFrame) -> DataFrame:
+    """Attach ``m`` of ``minima(v, m)`` to the edges by their end ``at``; null where there is none.
 
-
-def _small_star(edges: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    # Each vertex with smaller neighbours: it and those neighbours hang off the smallest.
-    parent = stored(edges.groupBy("hi").agg(F.min("lo").alias("m")), "parents")
-    hung = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
-    return edges.join(parent, "hi").select(hung.alias("hi"), F.col("m").alias("lo")).distinct()
+    The sides meet by the complement of the id. Spark therefore deals both out for
+    this join alone, and can then split a hub's edges over several tasks. Were the
+    minima joined as their grouping had dealt them, it could not.
+    """
+    other = F.bitwise_not("v").alias("key")
+    return edges.withColumn("key", F.bitwise_not(at)).join(minima.select(other, "m"), "key", "left").drop("key")
 
 
-def contraction_round(edges: DataFrame, stored: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
-    """One large-star step followed by one small-star step.
+def large_star(edges: DataFrame) -> DataFrame:
+    """``(hi, lo, moved)``: every edge led to the smallest of its lower end and that one's smaller neighbours.
 
-    ``stored(df, name)`` keeps an intermediate table and returns it as read back.
-    With it each join runs once per round, between two stored tables.
+    ``moved`` tells whether there was a smaller neighbour. Edges can repeat.
     """
-    return _small_star(_large_star(edges, stored), stored)
+    # Larger neighbours cannot be the smallest.
+    smallest = edges.groupBy(F.col("hi").alias("v")).agg(F.min("lo").alias("m"))
+    return _join_minima(edges, "lo", smallest).select("hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("moved"))
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """``(hi, lo)``: every vertex and its smaller neighbours hung off the smallest of them."""
+    smallest = edges.groupBy(F.col("hi").alias("v")).agg(F.min("lo").alias("m"))
+    hung = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+    return _join_minima(edges, "hi", smallest).select(hung.alias("hi"), F.col("m").alias("lo")).distinct()
+
+
+def contraction_round(edges: DataFrame) -> DataFrame:
+    """One large-star step followed by one small-star step."""
+    return small_star(large_star(edges))
 
 
 def is_star_forest(edges: DataFrame) -> bool:
-    """True when no vertex has two parents and no parent has a parent.
+    """Whether the edges that :func:`large_star` returned are stars around each component's minimum.
 
-    Then every ``hi`` points straight at its component's minimum.
+    That is so if no edge moved, which means that no lower end has a smaller
+    neighbour, and no vertex has two lower ends.
     """
-    roles = edges.select(F.col("hi").alias("v"), F.lit(1).alias("as_hi")).unionByName(
-        edges.select(F.col("lo").alias("v"), F.lit(0).alias("as_hi"))
-    )
-    offenders = (
-        roles.groupBy("v")
-        .agg(F.sum("as_hi").alias("n_hi"), F.min("as_hi").alias("min_role"))
-        .where((F.col("n_hi") > 1) | ((F.col("n_hi") == 1) & (F.col("min_role") == 0)))
-    )
-    return offenders.limit(1).count() == 0
+    if not edges.where("moved").isEmpty():
+        return False
+    return edges.groupBy("hi").agg(F.min("lo").alias("a"), F.max("lo").alias("b")).where("a < b").isEmpty()
 
 
 def _encode_edges(pairs: DataFrame, vertices: DataFrame, by: tuple[str, ...]) -> DataFrame:
@@ -153,7 +156,8 @@ class _Run:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         # Overwrite only replaces a partial write of this run's own folder.
         df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        # The schema is known, so Spark need not start a job to read it from the files.
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -260,15 +264,17 @@ def components_with_rounds(
         last = rounds[-1]
         current = run.read(f"edges/round={last}")
 
-    while not is_star_forest(current):
+    while True:
+        led = run.write(large_star(current), "led")
+        if is_star_forest(led):
+            break
         if max_rounds is not None and last >= max_rounds:
             raise RoundLimitExceeded(
                 f"connected components did not converge in {max_rounds} rounds; "
                 f"completed rounds are kept in {run.dir}"
             )
         nxt = last + 1
-        current = run.write(contraction_round(current, lambda df, name: run.write(df, f"steps/{name}")), f"edges/round={nxt}")
-        run.drop("steps")
+        current = run.write(small_star(led), f"edges/round={nxt}")
         if not resumable:
             run.drop(f"edges/round={last}")
         last = nxt
@@ -282,6 +288,6 @@ def components_with_rounds(
     else:
         result = labelled.select(F.col("root").alias("component"), F.col("vid").alias("node"))
     labels = run.write(result, "labels")
-    for name in ("input", "vertices", "edges"):
+    for name in ("input", "vertices", "edges", "led"):
         run.drop(name)
     return labels, last

@@ -53,20 +53,19 @@ def hop_distances(
         F.struct(F.col("small_vid").alias("vid"), F.col("big_vid").alias("next")),
     )
     adjacency = write_round(links.select(F.inline(both_ways)), store, "adjacency", 0)
-    previous = None
+    recent = None
     current = write_round(numbered.where(F.col("component") == F.col("node")).select("vid"), store, "level", 0)
     depth = 0
     while True:
-        fresh = adjacency.join(current, "vid").select(F.col("next").alias("vid")).join(current, "vid", "left_anti")
-        if previous is not None:
-            fresh = fresh.join(previous, "vid", "left_anti")
+        recent = current.unionByName(recent) if recent else current
+        fresh = adjacency.join(current, "vid").select(F.col("next").alias("vid")).join(recent, "vid", "left_anti")
         nxt = write_round(fresh.distinct(), store, "level", depth + 1)
         if nxt.isEmpty():
             break
         depth += 1
         if max_depth is not None and depth > max_depth:
             raise DistanceLimitExceeded(f"search deeper than {max_depth} hops")
-        previous, current = current, nxt
+        recent, current = current, nxt
         if depth & (depth - 1) == 0:
             reached = read_rounds(spark, store, "level").select(F.col("vid").alias("next"))
             adjacency = write_round(adjacency.join(reached, "next", "left_anti"), store, "adjacency", depth)

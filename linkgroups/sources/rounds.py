@@ -23,7 +23,7 @@ def write_round(df: DataFrame, path: str, table: str, n: int) -> DataFrame:
     """
     target = round_path(path, table, n)
     df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def read_rounds(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Round counts, plan shapes and skew behaviour that must hold at scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from linkgroups.plans.components import components_with_rounds, contraction_round
+from linkgroups.plans.components import components_with_rounds, contraction_round, large_star, small_star
 
 
 def test_long_path_needs_few_rounds(spark):
@@ -44,7 +45,9 @@ def test_round_plan_stays_in_the_jvm_without_products(spark):
     assert "HashAggregate" in plan
 
 
-def test_large_star_join_splits_a_hub(spark, scratch):
+@pytest.mark.parametrize("star", [large_star, small_star])
+def test_star_joins_split_a_hub(spark, scratch, star):
+    """One vertex has most of the edges, as the lower end in the large-star join and as the higher one in the other."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -55,22 +58,20 @@ def test_large_star_join_splits_a_hub(spark, scratch):
         "spark.sql.shuffle.partitions": "16",
     }
     before = {key: spark.conf.get(key, None) for key in settings}
-    joins = []
-
-    def stored(df, name):
-        df.write.parquet(f"{scratch}/{name}")
-        if name == "large":
-            joins.append(df)
-        return spark.read.parquet(f"{scratch}/{name}")
-
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        others = spark.range(100_000, 110_000).select((F.col("id") + 10_000).alias("hi"), F.col("id").alias("lo"))
-        hub = spark.range(1, 60_000).select(F.col("id").alias("hi"), F.lit(0).cast("long").alias("lo"))
-        contraction_round(stored(hub.unionByName(others), "edges"), stored)
-        joins[0].collect()
-        assert "skew=true" in _plan(joins[0])
+        others = spark.range(200_000, 210_000).select((F.col("id") + 10_000).alias("hi"), F.col("id").alias("lo"))
+        others = others.repartition(8)
+        leaves = spark.range(1, 60_000)
+        if star is large_star:
+            hub = leaves.select(F.col("id").alias("hi"), F.lit(0).cast("long").alias("lo"))
+        else:
+            hub = leaves.select(F.lit(100_000).cast("long").alias("hi"), F.col("id").alias("lo"))
+        hub.unionByName(others).write.parquet(f"{scratch}/edges")
+        joined = star(spark.read.parquet(f"{scratch}/edges"))
+        joined.collect()
+        assert "skew=true" in _plan(joined)
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
