@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgroups.jobs.link_feed import links
+from linkgroups.jobs.tables import table
+from linkgroups.plans.growth_log import GrowthLog
+from linkgroups.plans.label_history import label_churn, label_periods, labels_on
 from linkgroups.plans.stats import utc_date
 from linkgroups.plans.timeline import DayTimeline, daily_growth
 from linkgroups.sources import storage
@@ -30,6 +33,78 @@ def daily_graph_growth(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return daily_growth(timeline, rows)
 
 
+def daily_graph_growth_incremental(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """The report of :func:`daily_graph_growth`, kept current from a stored log.
+
+    See :func:`update_growth`.
+    """
+    return update_growth(daily_rows(spark, tables_dir), log_dir or storage.new_run_dir(spark, "growth", work_dir), work_dir)
+
+
+def update_growth(rows: DataFrame, log_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the growth log under ``log_dir`` up to date with ``rows(day, src, dst)``; return the whole report.
+
+    Only days that are new, or that have got further rows since they were stored, are
+    read, and those after them. Of the others only the rows are counted. Days are
+    expected to gain rows, not to lose all of them.
+    """
+    log = GrowthLog(rows.sparkSession, log_dir, work_dir)
+    # One row for each day.
+    now = {r["day"]: r["count"] for r in rows.where("day is not null").groupBy("day").count().collect()}
+    report = log.report()
+    stored = {r["day"]: r["n_rows"] for r in report.select("day", "n_rows").collect()} if report else {}
+    changed = [day for day, n in now.items() if stored.get(day) != n]
+    if changed:
+        log.fold(rows.where(F.col("day") >= F.lit(min(changed))), min(changed))
+        report = log.report()
+    if report is None:
+        return daily_growth(DayTimeline(rows, work_dir), rows)
+    return report
+
+
+def component_churn(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per load day but the first: how many vertices changed label, and how many components merged.
+
+    A jump shows that a bad link glued large groups together.
+    """
+    rows = daily_rows(spark, tables_dir)
+    return label_churn(DayTimeline(rows, work_dir), rows, work_dir)
+
+
+def label_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None, table_path: str | None = None) -> DataFrame:
+    """The component of every identifier on every past day, as periods; stored as a table.
+
+    See :func:`~linkgroups.plans.label_history.label_periods`. To look identifiers up in
+    the table, use :func:`~linkgroups.plans.label_history.labels_on`.
+    """
+    target = table_path or f"{storage.new_run_dir(spark, 'label-history', work_dir)}/history"
+    label_periods(DayTimeline(daily_rows(spark, tables_dir), work_dir), work_dir).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def removed_link_components(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Which component each withdrawn link belonged to on the day it was withdrawn, and its name now.
+
+    Removals do not take links out of the graph here. ``component_then`` is null if the
+    link arrived only after that day, and both are null for links that never arrived.
+    """
+    removals = table(spark, tables_dir, "link_removals").select("link_id", "removed_at").distinct()
+    removals = removals.withColumn("day", utc_date("removed_at"))
+    arrived = links(spark, tables_dir).groupBy("link_id").agg(
+        F.min(F.coalesce("src", "dst")).alias("node"), F.min(utc_date("loaded_at")).alias("arrived_on")
+    )
+    history = label_history(spark, tables_dir, work_dir)
+    rows = removals.join(arrived, "link_id", "left")
+    # Sought by distinct identifier and day: many links of a hub can go on one day.
+    then = labels_on(history, rows.select("node", "day").distinct()).withColumnRenamed("component", "component_then")
+    now = history.where("valid_to is null").select("node", F.col("component").alias("component_now"))
+    joined = rows.join(then, ["node", "day"], "left").join(now, "node", "left")
+    in_time = F.when(F.col("arrived_on") <= F.col("day"), F.col("component_then"))
+    return joined.select("link_id", "removed_at", in_time.alias("component_then"), "component_now")
+
+
 def upsert_day(labels: DataFrame | None, timeline: DayTimeline, i: int, day) -> DataFrame:
     """The labels table ``(node, component, first_day, changed_day)`` after day ``i``.
 

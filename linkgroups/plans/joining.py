@@ -13,29 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgroups.plans.pointers import follow
 from linkgroups.sources import storage
 from linkgroups.sources.rounds import read_rounds, write_round
 
 
-def _picked_roots(picks: DataFrame, store: str, n: int) -> DataFrame:
-    """``(group, root)``: one group of each tree that ``picks(group, next)`` link.
+def _picked_roots(picks: DataFrame, store: str, name: str) -> DataFrame:
+    """``(node, up)``: for each group one group of the tree that ``picks(group, next)`` put it in.
 
     Following the picks always ends at two groups that picked the same edge; the
-    smaller one is the root. Every step doubles the distance that is followed.
+    smaller one stands for the tree.
     """
     back = picks.select(F.col("group").alias("next"), F.col("next").alias("back"))
     is_root = (F.col("back") == F.col("group")) & (F.col("group") < F.col("next"))
-    roots = picks.join(back, "next").select("group", F.when(is_root, F.col("group")).otherwise(F.col("next")).alias("root"))
-    roots = write_round(roots, store, f"roots-{n}", 0)
-    steps = 0
-    while True:
-        up = roots.select(F.col("group").alias("root"), F.col("root").alias("up"))
-        further = roots.join(up, "root").select("group", F.col("up").alias("root"), (F.col("up") != F.col("root")).alias("moved"))
-        steps += 1
-        roots = write_round(further, store, f"roots-{n}", steps)
-        if roots.where("moved").isEmpty():
-            return roots.drop("moved")
-        roots = roots.drop("moved")
+    up = F.when(is_root, F.col("group")).otherwise(F.col("next"))
+    return follow(picks.join(back, "next").select(F.col("group").alias("node"), up.alias("up")), store, name)
 
 
 def joining_edges(
@@ -60,8 +52,8 @@ def joining_edges(
         ends = between.select(F.explode(F.array("a", "b")).alias("group"), F.struct("place", "a", "b").alias("edge"))
         picked = write_round(ends.groupBy("group").agg(F.min("edge").alias("edge")), store, "picked", passes)
         other = F.when(F.col("edge.a") == F.col("group"), F.col("edge.b")).otherwise(F.col("edge.a"))
-        groups = _picked_roots(picked.select("group", other.alias("next")), store, passes)
-        now = lambda end, groups=groups: groups.select(F.col("group").alias(end), F.col("root").alias(f"{end}_group"))
+        groups = _picked_roots(picked.select("group", other.alias("next")), store, f"roots-{passes}")
+        now = lambda end, groups=groups: groups.select(F.col("node").alias(end), F.col("up").alias(f"{end}_group"))
         links = between.join(now("a"), "a").join(now("b"), "b").select(
             F.greatest("a_group", "b_group").alias("a"), F.least("a_group", "b_group").alias("b"), "place"
         )

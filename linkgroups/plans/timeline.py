@@ -37,6 +37,8 @@ class DayTimeline:
     A row with one null endpoint makes the other a vertex with no edge; a row
     with none adds nothing. After construction:
 
+    ``known(node)`` are vertices of an earlier graph; their ``first`` is -1.
+
     * ``days``: ``(day, i)``, the distinct days numbered from 0;
     * ``appearances``: ``(i, node, first)``, each vertex on each day it occurs,
       with the first day index it occurs at all;
@@ -46,7 +48,7 @@ class DayTimeline:
       day ``i``, its label once day ``i``'s edges are added.
     """
 
-    def __init__(self, rows: DataFrame, work_dir: str | None = None):
+    def __init__(self, rows: DataFrame, work_dir: str | None = None, known: DataFrame | None = None):
         spark = rows.sparkSession
         self.spark = spark
         self.dir = storage.new_run_dir(spark, "timeline", work_dir)
@@ -63,6 +65,9 @@ class DayTimeline:
         nodes = indexed.select("i", F.col("src").alias("node")).unionByName(indexed.select("i", F.col("dst").alias("node")))
         seen = nodes.where(F.col("node").isNotNull()).distinct()
         first = seen.groupBy("node").agg(F.min("i").alias("first"))
+        if known is not None:
+            earlier = known.select("node", F.lit(-1).alias("earlier"))
+            first = first.join(earlier, "node", "left").select("node", F.coalesce("earlier", "first").alias("first"))
         self.appearances = self._write(seen.join(first, "node"), "appearances", "i")
         edges = indexed.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         edges = edges.select(
@@ -80,7 +85,7 @@ class DayTimeline:
             # other days' row groups, without funnelling a busy day into one task.
             df = df.sortWithinPartitions(by_day)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _moved(self, edges: DataFrame, labels: DataFrame, key: str) -> DataFrame:
         """``(key, label, moved)``: components of ``edges(g, lo, hi)`` lifted to ``labels(key, node, label)``."""
@@ -116,6 +121,18 @@ class DayTimeline:
             labels = self._write(level, f"level={k}", "blk" if k == self.levels else None)
         return labels.withColumnRenamed("blk", "i")
 
+    def first_labels(self) -> DataFrame:
+        """``(day, node, label)``: every vertex on its first day, with its label at that day's end."""
+        new = self.appearances.where("first = i").select("i", "node")
+        labels = new.join(self.moves.withColumnRenamed("label", "node"), ["i", "node"], "left")
+        return labels.join(self.days, "i").select("day", "node", F.coalesce("moved", "node").alias("label"))
+
+    def merges(self) -> DataFrame:
+        """``(day, label, moved)``: every label that a component lost, and the one it got instead."""
+        new = self.appearances.where("first = i").select("i", F.col("node").alias("label"))
+        lost = self.moves.where("moved <> label").join(new, ["i", "label"], "left_anti")
+        return lost.join(self.days, "i").select("day", "label", "moved")
+
     def drop(self) -> None:
         """Remove this timeline's run folder."""
         storage.remove_own_dir(self.spark, self.dir)
