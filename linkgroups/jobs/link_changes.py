@@ -11,7 +11,6 @@ from linkgroups.jobs.link_feed import AS_OF, link_labels, links, saved_labels
 from linkgroups.jobs.saved_labels import resumed_graph
 from linkgroups.jobs.sql_parts import SAVED_LABELS_SQL, components_sql
 from linkgroups.jobs.tables import table
-from linkgroups.plans.bridges import bridges
 from linkgroups.plans.components import connected_components
 from linkgroups.plans.joining import joining_edges
 from linkgroups.sources import storage
@@ -31,15 +30,6 @@ def joining_links(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     return rows.join(joined, "link_id").join(labels, "src").select("link_id", "src", "dst", "source", "loaded_at", "component")
 
 
-def bridge_links(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Single points of failure: links whose loss would split their component.
-
-    ``n_cut_off`` says how many identifiers would lose the larger part. See
-    :func:`~linkgroups.plans.bridges.bridges`.
-    """
-    return bridges(links(spark, tables_dir), work_dir=work_dir)
-
-
 def update_labels(labels: DataFrame, rows: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``labels(component, node)`` brought up to date after links were added and removed.
 
