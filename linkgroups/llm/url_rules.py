@@ -28,6 +28,9 @@ DEFAULT_RULES = (
 # Sorts after every character that can follow a prefix.
 LAST = "\U0010ffff"
 
+# Ends the host in a key. Neither a host nor a path can hold it.
+HOST_END = "#"
+
 # URLs looked up in one sorted run, for each rule that run has to hold.
 URLS_PER_RULE = 16
 
@@ -64,7 +67,7 @@ def innermost_by_key(rules: DataFrame) -> DataFrame:
     The top of the stack after a boundary is the latest rule opened at the depth
     that the boundary leaves, which two running window functions find.
     """
-    key = F.concat(reversed_host(F.lower("host")), "path")
+    key = F.concat(reversed_host(F.lower("host")), F.lit(HOST_END), "path")
     top = F.struct(F.length(F.concat("host", "path")).alias("size"), F.concat("host", "path").alias("rule"), "verdict")
     # Of rules with the same host and path, one that blocks wins.
     one = rules.where("host is not null and path is not null").select(key.alias("low"), top.alias("top"))
@@ -105,7 +108,8 @@ def judge_urls(
     # Rows that are equal in all columns stay apart by their row number.
     row = F.monotonically_increasing_id().alias("row")
     pages = pages.select("id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), row)
-    n_rules = max(1, rules.count())
+    n_rules, n_labels = rules.agg(F.count("*"), F.max(F.size(F.split("host", r"\.")))).first()
+    n_rules = max(1, n_rules)
     runs = max(1, pages.count() // (URLS_PER_RULE * n_rules))
 
     bounds = innermost_by_key(rules).withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
@@ -114,12 +118,14 @@ def judge_urls(
     )
 
     labels = F.split(reversed_host(F.col("host")), r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, 1, n), "."))
+    # No rule fits a parent domain with more labels than any rule's host has.
+    depth = F.least(F.size(labels), F.lit(max(1, n_labels or 1)))
+    parents = F.transform(F.sequence(F.lit(1), depth), lambda n: F.array_join(F.slice(labels, 1, n), "."))
     run = F.pmod(F.xxhash64("id", "row"), F.lit(runs))
     page = F.struct("id", "host", "path", "row")
     lookups = pages.select(run.alias("run"), page.alias("page"), F.explode(parents).alias("parent"))
     lookups = lookups.select(
-        "run", F.concat("parent", "page.path").alias("key"), F.lit(1).alias("is_url"), F.lit(None).alias("at"), "page"
+        "run", F.concat("parent", F.lit(HOST_END), "page.path").alias("key"), F.lit(1).alias("is_url"), F.lit(None).alias("at"), "page"
     )
 
     sweep = Window.partitionBy("run").orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)
