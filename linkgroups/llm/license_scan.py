@@ -47,10 +47,11 @@ SAME_WORDS = {
 def canonical_lines(text: Column) -> Column:
     """``text`` in canonical form, one `` word word `` line for each of its lines.
 
-    Copyright lines become empty. A null stays null.
+    Copyright lines, which name a year, and lines that reserve all rights become
+    empty. A null stays null.
     """
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
-    plain = F.regexp_replace(plain, r"(?m)^ ?(copyright|c|©)( (c|©|by))* [0-9]{4}\b[^\n]*$", "")
+    plain = F.regexp_replace(plain, r"(?m)^ ?((copyright|c|©) ([^\n]* )?(19|20)[0-9]{2}\b[^\n]*|all rights reserved ?)$", "")
     plain = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     same = SAME_WORDS.items()
     return reduce(lambda c, pair: F.replace(c, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), same, plain)
@@ -71,20 +72,22 @@ def known_digests(spark: SparkSession) -> DataFrame:
 def find_licenses(docs: DataFrame, known: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that are, or carry, a known licence text.
 
-    Returns ``(id, text_license, line_licenses)`` for each id with a finding:
+    Returns ``(id, text_license, line_licenses)`` for each row with a finding:
     the licence that the whole text equals (else null), and the licences that
     single lines equal, sorted. Null and empty texts match nothing; rows that
-    share an id are reported as one; other columns are ignored.
+    share an id, or have none, are reported one by one; other columns are ignored.
     """
-    lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("text"))
+    row = F.monotonically_increasing_id().alias("row")
+    lines = docs.select(row, F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("text"))
     line = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), _one_line(x).alias("text")))
     whole = F.array(F.struct(F.lit(True).alias("whole"), _one_line(F.col("text")).alias("text")))
-    units = lines.select("id", F.inline(F.concat(whole, line))).where("text != ''")
-    found = units.select("id", "whole", F.sha2("text", 256).alias("digest")).join(known, "digest")
-    return found.groupBy(F.col("id").alias(id_col)).agg(
+    units = lines.select("row", "id", F.inline(F.concat(whole, line))).where("text != ''")
+    found = units.select("row", "id", "whole", F.sha2("text", 256).alias("digest")).join(known, "digest")
+    by_row = found.groupBy("row", F.col("id").alias(id_col)).agg(
         F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
         F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("line_licenses"),
     )
+    return by_row.drop("row")
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

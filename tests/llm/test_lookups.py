@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkgroups.llm import decontaminate, fingerprints, license_scan, url_rules
@@ -39,6 +40,24 @@ def test_url_rules_equal_a_plain_search(spark):
     assert url_rules.judge_urls(pages, url_rules.rules_table(spark, [])).where("verdict = 'allow'").count() == len(rows)
 
 
+def test_rules_without_a_path_stop_at_the_host(spark):
+    """Made-up hosts, one of them with very many labels."""
+    rules = [("block", "spam.com", ""), ("allow", "good.spam.com", ""), ("block", "spam.com", "/x"), ("block", "a.b.c.org", "")]
+    hosts = ["spam.com", "spammer.com", "www.spam.com", "good.spam.com", "x.good.spam.com", "goods.spam.com", "b.c.org", "z.a.b.c.org"]
+    urls = [f"http://{h}{p}" for h in [*hosts, "x." * 5000 + "spam.com"] for p in ("", "/", "/x/y")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {tuple(r) for r in url_rules.judge_urls(pages, url_rules.rules_table(spark, rules)).collect()}
+    assert found == {(i, *judge_plainly(u, rules)) for i, u in enumerate(urls)}
+
+
+@pytest.mark.parametrize("line", ["Copyright Someone, 2020", "(C) Someone 2020", "Copyright (c) 2020 Someone\nAll rights reserved."])
+def test_copyright_lines_do_not_hide_a_licence(spark, line):
+    texts = [f"{line}\n\n{TEXTS[name]}" for name in ("MIT", "BSD-3-Clause")]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.known_digests(spark)).collect()
+    assert sorted(r["text_license"] for r in found) == ["BSD-3-Clause", "MIT"]
+
+
 def test_licenses(spark):
     mit = TEXTS["MIT"]
     texts = [
