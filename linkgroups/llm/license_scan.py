@@ -47,11 +47,10 @@ SAME_WORDS = {
 def canonical_lines(text: Column) -> Column:
     """``text`` in canonical form, one `` word word `` line for each of its lines.
 
-    Copyright lines, which name a year, and lines that reserve all rights become
-    empty. A null stays null.
+    Copyright lines, which name a year, become empty. A null stays null.
     """
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
-    plain = F.regexp_replace(plain, r"(?m)^ ?((copyright|c|©) ([^\n]* )?(19|20)[0-9]{2}\b[^\n]*|all rights reserved ?)$", "")
+    plain = F.regexp_replace(plain, r"(?m)^ ?(copyright|c|©) ([^\n]* )?(19|20)[0-9]{2}\b[^\n]*$", "")
     plain = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     same = SAME_WORDS.items()
     return reduce(lambda c, pair: F.replace(c, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), same, plain)
@@ -61,11 +60,20 @@ def _one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \n]+", " "))
 
 
+def _whole(text: Column) -> Column:
+    """All lines as one, without a line that reserves all rights unless there is nothing else.
+
+    Such a line belongs to the copyright line above many licences. Alone it is a notice.
+    """
+    rest = _one_line(F.regexp_replace(text, r"(?m)^ *all rights reserved *$", ""))
+    return F.coalesce(F.nullif(rest, F.lit("")), _one_line(text))
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
     """``(digest, license)`` of the known licence texts and notices."""
     pairs = [F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in known_texts()]
     known = spark.range(1).select(F.inline(F.array(*pairs)))
-    digest = F.sha2(_one_line(canonical_lines(F.col("text"))), 256)
+    digest = F.sha2(_whole(canonical_lines(F.col("text"))), 256)
     return known.groupBy(digest.alias("digest")).agg(F.min("license").alias("license"))
 
 
@@ -80,7 +88,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, *, id_col: str = "doc_id",
     row = F.monotonically_increasing_id().alias("row")
     lines = docs.select(row, F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("text"))
     line = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), _one_line(x).alias("text")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), _one_line(F.col("text")).alias("text")))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), _whole(F.col("text")).alias("text")))
     units = lines.select("row", "id", F.inline(F.concat(whole, line))).where("text != ''")
     found = units.select("row", "id", "whole", F.sha2("text", 256).alias("digest")).join(known, "digest")
     by_row = found.groupBy("row", F.col("id").alias(id_col)).agg(

@@ -58,6 +58,14 @@ def test_copyright_lines_do_not_hide_a_licence(spark, line):
     assert sorted(r["text_license"] for r in found) == ["BSD-3-Clause", "MIT"]
 
 
+def test_reserved_rights_are_still_a_notice(spark):
+    texts = ["All rights reserved.", "a story\nCopyright 2020 Someone\nAll rights reserved.\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.known_digests(spark))
+    reserved = "LicenseRef-all-rights-reserved"
+    assert sorted(map(tuple, found.collect())) == [(0, reserved, [reserved]), (1, None, [reserved])]
+
+
 def test_licenses(spark):
     mit = TEXTS["MIT"]
     texts = [
