@@ -7,20 +7,20 @@ texts that agree in a band of samples are candidates, and their similarity is th
 computed from the whole texts. Shingles can also be common because a text has very
 many copies, so samples and similarity are computed without document frequencies too.
 
-A band's group can be large, so its members are first compared only with the one
-that shares most bands with others, which for edited copies is the text closest to
-the original. Connected components join these links. Only members that are still in
-different classes are then compared with each other.
+A band's group can be large, so texts are compared by their samples first, which are
+short and show about how similar two texts are. Only likely copies are compared in full:
+first each text with its bands' leaders. Connected components join these links, and then
+only members of a band that are still in different classes are compared with each other.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgroups.jobs.tables import table
@@ -36,8 +36,14 @@ BANDS = 25
 ROWS = 5
 SAMPLES = BANDS * ROWS
 
-# Members of a band that lead at once after the first leader.
-LEADERS = 16
+# Members of a band whose samples one row holds for comparison; larger groups take several rows.
+BLOCK = 32
+
+# The most similar partners of a text, which are compared before all others.
+PARTNERS = 8
+
+# Pairs of texts that one task compares.
+TASK_PAIRS = 4096
 
 # Shingles in more than this share of all documents weigh less.
 COMMON = 0.01
@@ -119,34 +125,69 @@ def _sample(n: int, text: np.ndarray, shingles: np.ndarray, weight: np.ndarray)
     return out
 
 
-def bands(text: Column, weights: np.ndarray) -> Column:
-    """Hashes of a text's bands of samples: single bands, then neighbouring bands together.
+def sketch(text: Column, weights: np.ndarray) -> Column:
+    """``(bands, samples)``: hashes of a text's bands of samples, and one byte of each sample.
 
     Drawn by term frequency alone and, for texts with common shingles, once more with
-    ``weights``. Null for texts without words.
+    ``weights``. Without common shingles the second half of ``samples`` is zero.
+    ``bands`` is null for texts without words.
     """
 
-    @F.arrow_udf("array<long>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        out = np.zeros((len(texts), 2, 2 * BANDS), np.int64)
+    @F.arrow_udf("struct<bands: array<long>, samples: binary>")
+    def draw(texts: pa.Array) -> pa.Array:
+        out = np.zeros((len(texts), 2, BANDS), np.int64)
+        short = np.zeros((len(texts), 2, SAMPLES), np.uint8)
         for first, n, text, shingles, counts in _shingle_counts(texts):
             weight = weights[_counter(shingles)]
             # Without common shingles, both kinds of samples are the same.
             common = (np.bincount(text, weight < 1, minlength=n) > 0)[text]
             weighted = text[common], shingles[common], (counts * weight)[common]
             for kind, drawn_from in enumerate([(text, shingles, counts), weighted]):
-                samples = _sample(n, *drawn_from).reshape(n, BANDS, ROWS)
+                samples = _sample(n, *drawn_from)
+                short[first : first + n, kind] = samples >> np.uint64(56)
+                samples = samples.reshape(n, BANDS, ROWS)
                 band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
                 for row in range(ROWS):
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + samples[:, :, row])
-                band = np.where(samples[:, :, 0] == 0, np.uint64(0), band)
-                out[first : first + n, kind, :BANDS] = band.view(np.int64)
-                out[first : first + n, kind, BANDS:] = np.where(band == 0, band, mix(band + np.roll(band, 1, 1) * np.uint64(3))).view(np.int64)
-        out = out.reshape(len(texts), 4 * BANDS)
+                out[first : first + n, kind] = np.where(samples[:, :, 0] == 0, np.uint64(0), band).view(np.int64)
+        out = out.reshape(len(texts), 2 * BANDS)
         offsets = pa.array(np.append(0, np.cumsum((out != 0).sum(1))), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(out[out != 0]), mask=pa.array(out[:, 0] == 0))
+        found = pa.ListArray.from_arrays(offsets, pa.array(out[out != 0]), mask=pa.array(out[:, 0] == 0))
+        ends = np.arange(len(texts) + 1, dtype=np.int32) * (2 * SAMPLES)
+        kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(short)])
+        return pa.StructArray.from_arrays([found, kept], ["bands", "samples"])
+
+    return draw(text)
+
+
+def _unpack(samples: pa.Array) -> np.ndarray:
+    """Samples of several texts as an array ``(text, kind, sample)``."""
+    flat = np.frombuffer(b"".join(samples.to_pylist()), np.uint8).reshape(len(samples), 2, SAMPLES).copy()
+    plain = ~flat[:, 1].any(1)
+    flat[plain, 1] = flat[plain, 0]
+    return flat
 
-    return sketch(text)
+
+def _least_share(samples: np.ndarray) -> np.ndarray:
+    """The share of equal samples under which a text's partner can't be a copy.
+
+    Four standard deviations below ``SIMILARITY``. Short texts have few different samples, so theirs is low.
+    """
+    ordered = np.sort(samples[:, 0], 1)
+    different = 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(1)
+    return SIMILARITY - 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / different)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of equal samples of two texts, null if it is too low for copies."""
+
+    @F.arrow_udf("double")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        left, right = _unpack(left), _unpack(right)
+        share = (left == right).mean(2).max(1)
+        return pa.array(share, mask=share < np.minimum(_least_share(left), _least_share(right)))
+
+    return compare(a, b)
 
 
 def similarity(a: Column, b: Column, weights: np.ndarray) -> Column:
@@ -178,62 +219,96 @@ def similarity(a: Column, b: Column, weights: np.ndarray) -> Column:
     return compare(a, b)
 
 
-def shared_bands(banded: DataFrame, work_dir: str) -> DataFrame:
-    """``(band, node, size)`` of the bands that several texts have, from ``(node, bands)``."""
-    spark = banded.sparkSession
-    rows = banded.select("node", F.explode("bands").alias("band"))
-    rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").write.parquet(f"{work_dir}/shared")
-    rows.join(spark.read.parquet(f"{work_dir}/shared"), "band").write.parquet(f"{work_dir}/members")
-    return spark.read.parquet(f"{work_dir}/members")
-
-
-def join_copies(members: DataFrame, copies: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
-    """``(component, node)`` of texts joined by links between copies, from ``shared_bands``.
-
-    ``copies`` keeps those of the pairs ``(leader, node)`` that are copies. First each
-    band's leader is compared with the other members. Members outside its class then
-    lead in turn, up to ``LEADERS`` of a band at once and each time as many times more,
-    until all pairs of different classes that share a band have been compared.
-
-    Tables are stored between steps, so that Spark can split the groups of very
-    common bands when it joins.
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely copies ``(low, high, share)`` of different classes, from rows that hold the members of a block."""
+    for batch in batches:
+        blocks = batch.column("members")
+        ends = blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
+        waiting, node, group, samples = blocks.flatten().flatten()
+        waiting, node, group = (x.to_numpy(zero_copy_only=False) for x in (waiting, node, group))
+        samples = _unpack(samples)
+        least = _least_share(samples)
+        found = [np.zeros((3, 0))]
+        for begin, end in itertools.pairwise(ends):
+            mine = begin + np.flatnonzero(waiting[begin:end])
+            others = begin + np.flatnonzero(~waiting[begin:end])
+            for one in mine:
+                rest = others[group[others] != group[one]]
+                share = (samples[rest] == samples[one]).mean(2).max(1)
+                likely = share >= np.minimum(least[rest], least[one])
+                found.append(np.stack([np.full(likely.sum(), one), rest[likely], share[likely]]))
+        one, other, share = np.concatenate(found, 1)
+        one, other = node[one.astype(int)], node[other.astype(int)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(share)], ["low", "high", "share"])
+
+
+def join_copies(nodes: DataFrame, copies: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
+    """``(component, node)`` of texts joined by links between copies, from ``(node, bands, samples)``.
+
+    ``copies`` keeps those of the pairs ``(low, high)`` that are copies. Each text is first
+    compared with the leaders of its bands. After that, texts are compared that share a
+    band and are still in different classes: each with its ``PARTNERS`` most similar ones,
+    and then all likely pairs whose classes still differ.
+
+    A band's members outside its leader's class are compared with all of its members in
+    blocks, so that no task gathers a large group.
     """
-    spark = members.sparkSession
+    spark = nodes.sparkSession
+    samples = nodes.select("node", "samples")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
-    ties = stored(members.groupBy("node").agg(F.sum(F.log("size")).alias("ties")), "ties")
-    ranked = members.join(ties, "node").select("band", F.struct("ties", "node").alias("member"))
-    leaders = stored(ranked.groupBy("band").agg(F.max("member.node").alias("any"), F.max("member").alias("leader")), "leaders")
-    leaders = leaders.select("band", F.col("leader.node").alias("leader"))
-    pairs = stored(members.join(leaders, "band").where("leader != node").select("leader", "node").distinct(), "pairs")
-    links = stored(copies(pairs), "links")
-
-    # The only pair of a band of two has been compared.
-    members, led, at_once = members.where("size > 2").select("band", "node"), leaders, LEADERS
-    for turn in itertools.count(1):
-        labels = connected_components(links, "leader", "node", work_dir=work_dir)
-        classed = members.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
-        mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        members = stored(classed.join(mixed.select("band"), "band"), f"members-{turn}")
-        main = members.join(leaders.withColumnRenamed("leader", "node"), ["band", "node"]).select("band", F.col("class").alias("main"))
-        waiting = members.join(main, "band").where("class != main").drop("main")
-        waiting = stored(waiting.join(led.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti"), f"waiting-{turn}")
-        if waiting.isEmpty():
-            return labels
-        sizes = waiting.groupBy("band").agg(F.count("*").alias("size"))
-        place = F.when(F.col("size") > at_once, F.pmod(F.xxhash64("node"), F.lit(at_once))).otherwise(F.col("node"))
-        chosen = waiting.join(sizes, "band").groupBy("band", place.alias("place")).agg(F.max(F.struct("node", "class")).alias("first"))
-        chosen = stored(chosen.select("band", F.col("first.node").alias("leader"), F.col("first.class").alias("leader_class")), f"leaders-{turn}")
-        both = members.join(chosen, "band").where("class != leader_class")
-        both = both.select("leader", "node", F.least("leader", "node").alias("low"), F.greatest("leader", "node").alias("high"))
-        known = pairs.select(F.least("leader", "node").alias("low"), F.greatest("leader", "node").alias("high"))
-        new = both.dropDuplicates(["low", "high"]).join(known, ["low", "high"], "left_anti")
-        new = stored(new.select("leader", "node"), f"pairs-{turn}")
-        links = links.unionByName(stored(copies(new), f"links-{turn}"))
-        pairs, led, at_once = pairs.unionByName(new), led.unionByName(chosen.select("band", "leader")), at_once * LEADERS
+        return spark.read.schema(df.schema).parquet(f"{work_dir}/{name}")
+
+    def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        """The pairs whose ends are in different classes."""
+        for end in ("low", "high"):
+            pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")), end, "left")
+        differ = F.coalesce("low_class", "low") != F.coalesce("high_class", "high")
+        return pairs.where(differ).select("low", "high")
+
+    rows = nodes.select("node", F.explode("bands").alias("band"))
+    leaders = rows.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
+    members = stored(rows.join(stored(leaders, "leaders"), "band"), "members")
+    led = members.where("leader < node").select(F.col("leader").alias("low"), F.col("node").alias("high")).distinct()
+    led = led.join(samples.select(F.col("node").alias("low"), F.col("samples").alias("low_samples")), "low")
+    led = led.join(samples.select(F.col("node").alias("high"), F.col("samples").alias("high_samples")), "high")
+    led = led.select("low", "high", likeness(F.col("low_samples"), F.col("high_samples")).alias("share"))
+    led = stored(led.where("share is not null").select("low", "high"), "led")
+    links = stored(copies(led), "links")
+    labels = connected_components(links, "low", "high", work_dir=work_dir)
+
+    # The only pair of a band of two has been compared by its samples.
+    classed = members.where("size > 2").join(labels, "node", "left").select("band", "node", "leader", F.coalesce("component", "node").alias("class"))
+    mains = classed.groupBy("band").agg(
+        F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"),
+        F.max(F.when(F.col("node") == F.col("leader"), F.col("class"))).alias("main"),
+    )
+    mixed = stored(classed.join(mains.where("low != high").select("band", "size", "main"), "band"), "mixed")
+    outside = mixed.where("class != main")
+    waits = outside.groupBy("band").agg(F.count("*").alias("waiting"))
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+    place = lambda size: F.pmod(F.xxhash64("node"), blocks(size)).cast("int")
+    every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    sides = [
+        outside.join(waits, "band").select("band", place("waiting").alias("row"), every("size").alias("column"), F.lit(True).alias("waits"), "node", "class"),
+        mixed.join(waits, "band").select("band", every("waiting").alias("row"), place("size").alias("column"), F.lit(False).alias("waits"), "node", "class"),
+    ]
+    dealt = sides[0].unionByName(sides[1]).join(samples, "node")
+    dealt = dealt.groupBy("band", "row", "column").agg(F.collect_list(F.struct("waits", "node", "class", "samples")).alias("members"))
+    across = dealt.select("members").mapInArrow(_compare_blocks, "low long, high long, share double")
+    likely = across.distinct().join(led, ["low", "high"], "left_anti")
+    likely = stored(likely.withColumn("place", F.row_number().over(Window.partitionBy("high").orderBy(F.desc("share"), "low"))), "likely")
+
+    for name, part in [("closest", F.col("place") <= PARTNERS), ("others", F.col("place") > PARTNERS)]:
+        pairs = stored(apart(likely.where(part), labels), name)
+        found = stored(copies(pairs), f"{name}-links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(links, "low", "high", work_dir=work_dir)
+    for name in ("leaders", "members", "mixed", "likely", "closest", "others"):
+        storage.remove_own_dir(spark, f"{work_dir}/{name}")
+    return labels
 
 
 def group_copies(
@@ -251,37 +326,37 @@ def group_copies(
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.sha2(text, 256).alias("text_key"))
     weights = shingle_weights(texts)
 
-    texts.select("id", "text_key", bands(F.col("text"), weights).alias("bands")).write.parquet(f"{path}/sketches")
-    sketches = spark.read.parquet(f"{path}/sketches")
-    distinct = sketches.groupBy("text_key").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
-    distinct.withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{path}/nodes")
+    texts.select("id", "text_key").write.parquet(f"{path}/keys")
+    keys = spark.read.parquet(f"{path}/keys")
+    keys.groupBy("text_key").agg(F.min("id").alias("first_id")).withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
 
-    members = shared_bands(nodes.where("bands is not null").select("node", "bands"), path)
-    involved = members.select("node").distinct().join(nodes.drop("bands"), "node")
-    involved.write.parquet(f"{path}/involved")
-    involved = spark.read.parquet(f"{path}/involved").withColumnRenamed("text_key", "node_key")
+    # One row of each distinct text; rows that repeat both id and text come several times.
+    first = nodes.select(F.col("text_key").alias("node_key"), "first_id", "node")
     same = (F.col("text_key") == F.col("node_key")) & F.col("id").eqNullSafe(F.col("first_id"))
-    texts.join(involved, same).select("node", "text").write.parquet(f"{path}/texts")
+    texts.join(first, same).select("node", "text", sketch(F.col("text"), weights).alias("sketch")).write.parquet(f"{path}/texts")
     whole = spark.read.parquet(f"{path}/texts")
-    if whole.count() > involved.count():
-        # Rows that repeat both id and text.
+    if whole.count() > nodes.count():
         whole = whole.dropDuplicates(["node"])
 
     def copies(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(whole, "node").withColumnRenamed("text", "node_text")
-        both = both.join(whole.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-        links = both.withColumn("similarity", similarity(F.col("leader_text"), F.col("node_text"), weights))
-        return links.where(F.col("similarity") >= SIMILARITY).select("leader", "node")
+        # Pairs are far smaller than the work they stand for.
+        pairs = pairs.repartition(1 + pairs.count() // TASK_PAIRS)
+        for end in ("low", "high"):
+            # Only texts that are compared are sent to their pairs.
+            needed = whole.join(pairs.select(F.col(end).alias("node")), "node", "left_semi")
+            pairs = pairs.join(needed.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
+        links = pairs.withColumn("similarity", similarity(F.col("low_text"), F.col("high_text"), weights))
+        return links.where(F.col("similarity") >= SIMILARITY).select("low", "high")
 
-    labels = join_copies(members, copies, path)
+    labels = join_copies(whole.where("sketch.bands is not null").select("node", "sketch.bands", "sketch.samples"), copies, path)
 
     classed = nodes.select("node", "text_key", "first_id").join(labels, "node", "left")
     classed = classed.withColumn("component", F.coalesce("component", "node"))
     smallest = classed.groupBy("component").agg(F.min("first_id").alias("class_id"))
     classed.join(smallest, "component").select("text_key", "class_id").write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
-    return sketches.select("id", "text_key").join(classes, "text_key").select(F.col("id").alias(id_col), "class_id", "text_key")
+    return keys.join(classes, "text_key").select(F.col("id").alias(id_col), "class_id", "text_key")
 
 
 def document_key(id_col: str, text_col: str) -> Column:

@@ -7,6 +7,7 @@ is a few passes over the bytes, with no loop over words or texts.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -56,6 +57,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+@functools.cache
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and its inverse for all but very long texts."""
+    return _powers(_BASE, CHUNK), _powers(_BASE_INVERSE, CHUNK)
+
+
 def hash_words(texts: pa.Array, *, punctuation: str = "keep", lower: bool = True) -> Iterator[Words]:
     """Hashes of all words of ``texts``, in chunks of whole texts.
 
@@ -76,7 +83,7 @@ def hash_words(texts: pa.Array, *, punctuation: str = "keep", lower: bool = True
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + n + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     kinds = _classes(punctuation)
-    power, inverse = _powers(_BASE, CHUNK), _powers(_BASE_INVERSE, CHUNK)
+    power, inverse = _chunk_powers()
     first = 0
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK, "right")) - 1)

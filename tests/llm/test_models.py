@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -41,25 +41,52 @@ def test_copies_that_make_up_most_of_the_table_share_bands(spark):
         texts.append(" ".join(f"changed{i}x{k}" if k in at else w for k, w in enumerate(base)))
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *(prose(1000 + i, 60) for i in range(10))])], "doc_id long, text string")
     weights = near_duplicates.shingle_weights(docs)
-    original, *copies = docs.where("doc_id <= 60").orderBy("doc_id").select(near_duplicates.bands(F.col("text"), weights)).collect()
+    original, *copies = docs.where("doc_id <= 60").orderBy("doc_id").select(near_duplicates.sketch(F.col("text"), weights).alias("sketch")).select("sketch.bands").collect()
     assert all(set(original[0]) & set(copy[0]) for copy in copies)
 
 
 def test_every_pair_of_classes_in_a_band_is_compared(spark, scratch):
-    # One band of 60 texts in chains of three, which only links between neighbours hold together.
-    members = spark.createDataFrame([(7, i, 60) for i in range(60)] + [(8, i, 2) for i in (100, 101)], "band long, node long, size long")
-    neighbours = (F.abs(F.col("leader") - F.col("node")) == 1) & (F.floor(F.col("leader") / 3) == F.floor(F.col("node") / 3))
+    # One band of 80 texts in chains of three, which only links between neighbours hold together.
+    samples = bytearray(2 * near_duplicates.SAMPLES)
+    rows = [(i, [7], samples) for i in range(80)] + [(i, [8], samples) for i in (100, 101)]
+    nodes = spark.createDataFrame(rows, "node long, bands array<long>, samples binary")
+    neighbours = (F.abs(F.col("low") - F.col("high")) == 1) & (F.floor(F.col("low") / 3) == F.floor(F.col("high") / 3))
     seen = []
 
     def copies(pairs):
-        seen.extend((min(r), max(r)) for r in pairs.collect())
+        seen.extend((r["low"], r["high"]) for r in pairs.collect())
         return pairs.where(neighbours)
 
-    labels = near_duplicates.join_copies(members, copies, scratch).collect()
-    assert {r["node"]: r["component"] for r in labels} == {i: i // 3 * 3 for i in range(60)} | {100: 100, 101: 100}
+    labels = near_duplicates.join_copies(nodes, copies, scratch).collect()
+    components = {i: i for i in (*range(80), 100, 101)} | {r["node"]: r["component"] for r in labels}
+    assert components == {i: i // 3 * 3 for i in range(80)} | {100: 100, 101: 100}
     assert len(seen) == len(set(seen))
 
 
+def test_near_all_pairs_of_copies_are_joined(spark):
+    # Made-up texts: families of edited copies, some of them without their original.
+    draw = random.Random(8)
+    texts = []
+    for family in range(40):
+        base = prose(500 + family, draw.choice([12, 40, 150, 400])).split()
+        for copy in range(draw.randint(1, 8)):
+            words = list(base)
+            for _ in range(draw.randint(0, max(1, len(base) // 60))):
+                words[draw.randrange(len(words))] = f"edit{copy}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_copies(docs).collect()}
+    shingles = []
+    for text in texts:
+        words = text.split()
+        shingles.append(Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))))
+    alike = lambda a, b: (a & b).total() >= 0.8 * (a | b).total()
+    pairs = [(a, b) for b in range(len(texts)) for a in range(b) if alike(shingles[a], shingles[b])]
+    joined = sum(groups[a] == groups[b] for a, b in pairs)
+    assert len(pairs) > 100
+    assert joined >= 0.9 * len(pairs)
+
+
 def test_documents_with_null_or_repeated_ids_are_told_apart(spark):
     a, b, c, d = (prose(i, 40) for i in range(4))
     docs = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, a)], "doc_id long, text string")
