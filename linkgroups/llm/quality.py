@@ -112,17 +112,16 @@ def resample(
 
     Returns the scores ``(id, log_weight, sort_key, kept)``, one row per document,
     and the model: the buckets' log ratios and the least ``sort_key`` that is kept.
-    Without good labels every document is kept. Repeated rows are scored alike;
-    empty and null texts weigh 1. Other columns are ignored.
+    Without good labels every document is kept. Repeated rows are scored alike,
+    different texts without an id each by their own luck; empty and null texts weigh 1. Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     good = labels.where("quality = 1").select(F.col(id_col).alias("good_id"))
     ratios = fit_log_ratios(texts, good)
     path = storage.new_run_dir(spark, "resample", work_dir)
-    texts.select("id", log_weight(F.col("text"), ratios).alias("log_weight")).withColumn(
-        "sort_key", F.col("log_weight") + gumbel_noise("id")
-    ).write.parquet(path)
+    weighed = texts.select("id", log_weight(F.col("text"), ratios).alias("log_weight"), gumbel_noise("id", "text").alias("noise"))
+    weighed.select("id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("sort_key")).write.parquet(path)
     scores = spark.read.parquet(path)
     drawn = round(scores.agg(F.sum(F.exp(F.least(F.lit(0.0), F.col("log_weight"))))).first()[0] or 0)
     least = kth_largest(scores, "sort_key", drawn) if drawn and ratios.any() else float("-inf")
@@ -132,7 +131,7 @@ def resample(
 def keep_good(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that :func:`resample` draws, all columns kept."""
     _, ratios, least = resample(docs, labels, id_col=id_col, text_col=text_col)
-    noise = gumbel_noise(id_col)
+    noise = gumbel_noise(id_col, text_col)
     return docs.where(log_weight(F.col(text_col), ratios) + noise >= least)
 
 

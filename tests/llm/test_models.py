@@ -194,3 +194,11 @@ def test_toxicity_on_texts_kept_aside(spark):
     assert scores[2000] == scores[2001] < toxicity.TOXIC_FROM
     nothing = toxicity.train(docs.limit(0), labels.limit(0))
     assert len({r[0] for r in docs.select(toxicity.toxicity(F.col("text"), nothing)).collect()}) == 1
+
+
+def test_texts_without_ids_have_their_own_luck(spark):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(50)], "doc_id long, text string")
+    noise = docs.select(quality.gumbel_noise("doc_id", "text").alias("noise"))
+    assert noise.distinct().count() == 50
+    keys = quality.resample(docs, spark.createDataFrame([], "doc_id long, quality int"))[0]
+    assert keys.select("sort_key").distinct().count() == 50
