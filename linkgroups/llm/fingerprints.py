@@ -187,7 +187,8 @@ def all_differences(a: Column, b: Column) -> Column:
 
     An array of ``(digest, n, ...)``, ``n`` 1 for paragraphs of ``a`` only and -1 for
     ``b`` only. A larger table is made of four of the old size, each for a quarter of the
-    digests; quarters that can be peeled need not grow further.
+    digests; quarters that can be peeled need not grow further. What can't be peeled after
+    the last growth is compared digest by digest.
     """
     found = "array<struct<digest: long, n: int, at: int>>"
 
@@ -204,7 +205,10 @@ def all_differences(a: Column, b: Column) -> Column:
         return _let(tried, lambda ts: F.struct(F.concat(state["found"], told(ts)).alias("found"), left(ts).alias("open")))
 
     start = F.struct(F.array().cast(found).alias("found"), F.array(F.struct(a.alias("a"), b.alias("b"))).alias("open"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(GROWTHS)), start, grow, lambda s: F.when(F.size(s["open"]) == 0, s["found"]))
+    only = lambda x, y, n: F.transform(F.array_except(x, y), lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n"), F.lit(0).alias("at")))
+    rest = lambda p: F.concat(only(p["a"], p["b"], 1), only(p["b"], p["a"], -1)).cast(found)
+    last = lambda s: F.when(F.size(s["open"]) == 0, s["found"]).otherwise(F.concat(s["found"], F.flatten(F.transform(s["open"], rest))))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(GROWTHS)), start, grow, last)
 
 
 def exact_likeness(a: Column, b: Column) -> Column:

@@ -169,3 +169,10 @@ def test_versions_with_many_differences_are_compared_in_full(spark):
     for r in df.withColumn("found", fingerprints.all_differences(F.col("a"), F.col("b"))).collect():
         a, b = set(r["a"]), set(r["b"])
         assert sorted((f["digest"], f["n"]) for f in r["found"]) == sorted([(x, 1) for x in a - b] + [(x, -1) for x in b - a])
+
+
+def test_paragraphs_that_no_table_can_hold_are_compared_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "GROWTHS", 0)
+    a, b = list(range(1, 301)), list(range(101, 501))
+    row = spark.createDataFrame([(a, b)], "a array<long>, b array<long>")
+    assert row.select(fingerprints.exact_likeness(F.col("a"), F.col("b"))).first()[0] == 200 / 500
