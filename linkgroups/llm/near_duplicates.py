@@ -11,6 +11,8 @@ A band's group can be large, so texts are compared by their samples first, which
 short and show about how similar two texts are. Only likely copies are compared in full:
 first each text with its bands' leaders. Connected components join these links, and then
 only members of a band that are still in different classes are compared with each other.
+Most of these have too many shingles of their own to be a copy of anything else; counting
+the shingles that no other text has shows that without looking at pairs.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ ROWS = 5
 SAMPLES = BANDS * ROWS
 
 # Members of a band whose samples one row holds for comparison; larger groups take several rows.
-BLOCK = 32
+BLOCK = 128
 
 # The most similar partners of a text, which are compared before all others.
 PARTNERS = 8
@@ -126,19 +128,22 @@ def _sample(n: int, text: np.ndarray, shingles: np.ndarray, weight: np.ndarray)
 
 
 def sketch(text: Column, weights: np.ndarray) -> Column:
-    """``(bands, samples)``: hashes of a text's bands of samples, and one byte of each sample.
+    """``(bands, samples, plain, weighted)``: hashes of a text's bands of samples, one byte of each sample, and its size.
 
     Drawn by term frequency alone and, for texts with common shingles, once more with
     ``weights``. Without common shingles the second half of ``samples`` is zero.
-    ``bands`` is null for texts without words.
+    ``bands`` is null for texts without words. The size is the number of shingles,
+    and the sum of their weights.
     """
 
-    @F.arrow_udf("struct<bands: array<long>, samples: binary>")
+    @F.arrow_udf("struct<bands: array<long>, samples: binary, plain: double, weighted: double>")
     def draw(texts: pa.Array) -> pa.Array:
         out = np.zeros((len(texts), 2, BANDS), np.int64)
         short = np.zeros((len(texts), 2, SAMPLES), np.uint8)
+        sizes = np.zeros((2, len(texts)))
         for first, n, text, shingles, counts in _shingle_counts(texts):
             weight = weights[_counter(shingles)]
+            sizes[:, first : first + n] = [np.bincount(text, x, minlength=n) for x in (counts, counts * weight)]
             # Without common shingles, both kinds of samples are the same.
             common = (np.bincount(text, weight < 1, minlength=n) > 0)[text]
             weighted = text[common], shingles[common], (counts * weight)[common]
@@ -155,7 +160,7 @@ def sketch(text: Column, weights: np.ndarray) -> Column:
         found = pa.ListArray.from_arrays(offsets, pa.array(out[out != 0]), mask=pa.array(out[:, 0] == 0))
         ends = np.arange(len(texts) + 1, dtype=np.int32) * (2 * SAMPLES)
         kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(short)])
-        return pa.StructArray.from_arrays([found, kept], ["bands", "samples"])
+        return pa.StructArray.from_arrays([found, kept, *map(pa.array, sizes)], ["bands", "samples", "plain", "weighted"])
 
     return draw(text)
 
@@ -219,36 +224,80 @@ def similarity(a: Column, b: Column, weights: np.ndarray) -> Column:
     return compare(a, b)
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely copies ``(low, high, share)`` of different classes, from rows that hold the members of a block."""
-    for batch in batches:
-        blocks = batch.column("members")
-        ends = blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
-        waiting, node, group, samples = blocks.flatten().flatten()
-        waiting, node, group = (x.to_numpy(zero_copy_only=False) for x in (waiting, node, group))
-        samples = _unpack(samples)
-        least = _least_share(samples)
-        found = [np.zeros((3, 0))]
-        for begin, end in itertools.pairwise(ends):
-            mine = begin + np.flatnonzero(waiting[begin:end])
-            others = begin + np.flatnonzero(~waiting[begin:end])
-            for one in mine:
-                rest = others[group[others] != group[one]]
-                share = (samples[rest] == samples[one]).mean(2).max(1)
-                likely = share >= np.minimum(least[rest], least[one])
-                found.append(np.stack([np.full(likely.sum(), one), rest[likely], share[likely]]))
-        one, other, share = np.concatenate(found, 1)
-        one, other = node[one.astype(int)], node[other.astype(int)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(share)], ["low", "high", "share"])
-
-
-def join_copies(nodes: DataFrame, copies: Callable[[DataFrame], DataFrame], work_dir: str) -> DataFrame:
+def shared_sizes(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``(node, sizes)`` of texts ``(node, text, plain, weighted)``: what limits their similarity to one another.
+
+    ``sizes`` has the number of shingles, the number of those that some other of the texts
+    has too, and both once more by weight. Only sums of shingles are shuffled, no pairs.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("node").to_numpy()
+            for first, _, text, shingles, counts in _shingle_counts(batch.column("text")):
+                weighted = counts * weights[_counter(shingles)]
+                columns = [nodes[first + text], shingles.astype(np.int64), counts.astype(np.float32), weighted.astype(np.float32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "shingle", "plain", "weighted"])
+
+    kinds = ("plain", "weighted")
+    shingles = texts.select("node", "text").mapInArrow(spread, "node long, shingle long, plain float, weighted float")
+    once = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in ("node", *kinds))).where("texts = 1")
+    own = once.groupBy("node").agg(*(F.sum(kind).alias(f"own_{kind}") for kind in kinds))
+    sizes = [size for kind in kinds for size in (F.col(kind), F.col(kind) - F.coalesce(f"own_{kind}", F.lit(0.0)))]
+    return texts.select("node", *kinds).join(own, "node", "left").select("node", F.array(*sizes).alias("sizes"))
+
+
+def _most_alike(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The highest similarity that a text can have to each of ``others``, from their ``shared_sizes``."""
+    shared = np.minimum(one[1::2], others[:, 1::2])
+    return (shared / np.maximum(one[::2] + others[:, ::2] - shared, 1e-9)).max(1)
+
+
+def _compare_blocks(closest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Likely copies ``(low, high, share)`` of different classes, from rows that hold the members of a block.
+
+    All of them, or only the ``closest`` one of each text that waits for a partner.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("members")
+            ends = blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
+            waiting, node, group, samples, sizes = blocks.flatten().flatten()
+            waiting, node, group = (x.to_numpy(zero_copy_only=False) for x in (waiting, node, group))
+            samples = _unpack(samples)
+            sizes = sizes.flatten().to_numpy().reshape(len(node), 4)
+            least = _least_share(samples)
+            found = [np.zeros((3, 0))]
+            for begin, end in itertools.pairwise(ends):
+                mine = begin + np.flatnonzero(waiting[begin:end])
+                others = begin + np.flatnonzero(~waiting[begin:end])
+                for one in mine:
+                    rest = others[group[others] != group[one]]
+                    # Sizes are sums of 32-bit numbers, so a little less than SIMILARITY may be just that.
+                    rest = rest[_most_alike(sizes[one], sizes[rest]) >= SIMILARITY - 1e-4]
+                    share = (samples[rest] == samples[one]).mean(2).max(1)
+                    likely = np.flatnonzero(share >= np.minimum(least[rest], least[one]))
+                    if closest and len(likely):
+                        likely = likely[[np.argmax(share[likely])]]
+                    found.append(np.stack([np.full(len(likely), one), rest[likely], share[likely]]))
+            one, other, share = np.concatenate(found, 1)
+            one, other = node[one.astype(int)], node[other.astype(int)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(share)], ["low", "high", "share"])
+
+    return compare
+
+
+def join_copies(
+    nodes: DataFrame, copies: Callable[[DataFrame], DataFrame], sizes_of: Callable[[DataFrame], DataFrame], work_dir: str
+) -> DataFrame:
     """``(component, node)`` of texts joined by links between copies, from ``(node, bands, samples)``.
 
-    ``copies`` keeps those of the pairs ``(low, high)`` that are copies. Each text is first
-    compared with the leaders of its bands. After that, texts are compared that share a
-    band and are still in different classes: each with its ``PARTNERS`` most similar ones,
-    and then all likely pairs whose classes still differ.
+    ``copies`` keeps those of the pairs ``(low, high)`` that are copies, and ``sizes_of``
+    gives the ``shared_sizes`` of some nodes. Each text is first compared with the leaders
+    of its bands. After that, texts are compared that share a band and are still in
+    different classes: each with its ``PARTNERS`` most similar ones, and then all likely
+    pairs whose classes still differ.
 
     A band's members outside its leader's class are compared with all of its members in
     blocks, so that no task gathers a large group.
@@ -260,12 +309,29 @@ def join_copies(nodes: DataFrame, copies: Callable[[DataFrame], DataFrame], work
         df.write.parquet(f"{work_dir}/{name}")
         return spark.read.schema(df.schema).parquet(f"{work_dir}/{name}")
 
-    def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-        """The pairs whose ends are in different classes."""
-        for end in ("low", "high"):
-            pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")), end, "left")
-        differ = F.coalesce("low_class", "low") != F.coalesce("high_class", "high")
-        return pairs.where(differ).select("low", "high")
+    def in_several_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
+        """Members ``(band, node, leader, size, class, main)`` of the bands that have more than one class."""
+        classed = members.join(labels, "node", "left").select("band", "node", "leader", F.coalesce("component", "node").alias("class"))
+        bands = classed.groupBy("band").agg(
+            F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"),
+            F.max(F.when(F.col("node") == F.col("leader"), F.col("class"))).alias("main"),
+        )
+        return classed.join(bands.where("low != high").select("band", "size", "main"), "band")
+
+    def likely_copies(mixed: DataFrame, described: DataFrame, closest: bool) -> DataFrame:
+        """Likely copies ``(low, high, share)`` in different classes of a band."""
+        outside = mixed.where("class != main")
+        waits = outside.groupBy("band").agg(F.count("*").alias("waiting"))
+        blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+        place = lambda size: F.pmod(F.xxhash64("node"), blocks(size)).cast("int")
+        every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+        sides = [
+            outside.join(waits, "band").select("band", place("waiting").alias("row"), every("size").alias("column"), F.lit(True).alias("waits"), "node", "class"),
+            mixed.join(waits, "band").select("band", every("waiting").alias("row"), place("size").alias("column"), F.lit(False).alias("waits"), "node", "class"),
+        ]
+        dealt = sides[0].unionByName(sides[1]).join(described, "node")
+        dealt = dealt.groupBy("band", "row", "column").agg(F.collect_list(F.struct("waits", "node", "class", "samples", "sizes")).alias("members"))
+        return dealt.select("members").mapInArrow(_compare_blocks(closest), "low long, high long, share double").distinct()
 
     rows = nodes.select("node", F.explode("bands").alias("band"))
     leaders = rows.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
@@ -279,34 +345,24 @@ def join_copies(nodes: DataFrame, copies: Callable[[DataFrame], DataFrame], work
     labels = connected_components(links, "low", "high", work_dir=work_dir)
 
     # The only pair of a band of two has been compared by its samples.
-    classed = members.where("size > 2").join(labels, "node", "left").select("band", "node", "leader", F.coalesce("component", "node").alias("class"))
-    mains = classed.groupBy("band").agg(
-        F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"),
-        F.max(F.when(F.col("node") == F.col("leader"), F.col("class"))).alias("main"),
-    )
-    mixed = stored(classed.join(mains.where("low != high").select("band", "size", "main"), "band"), "mixed")
-    outside = mixed.where("class != main")
-    waits = outside.groupBy("band").agg(F.count("*").alias("waiting"))
-    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
-    place = lambda size: F.pmod(F.xxhash64("node"), blocks(size)).cast("int")
-    every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
-    sides = [
-        outside.join(waits, "band").select("band", place("waiting").alias("row"), every("size").alias("column"), F.lit(True).alias("waits"), "node", "class"),
-        mixed.join(waits, "band").select("band", every("waiting").alias("row"), place("size").alias("column"), F.lit(False).alias("waits"), "node", "class"),
-    ]
-    dealt = sides[0].unionByName(sides[1]).join(samples, "node")
-    dealt = dealt.groupBy("band", "row", "column").agg(F.collect_list(F.struct("waits", "node", "class", "samples")).alias("members"))
-    across = dealt.select("members").mapInArrow(_compare_blocks, "low long, high long, share double")
-    likely = across.distinct().join(led, ["low", "high"], "left_anti")
-    likely = stored(likely.withColumn("place", F.row_number().over(Window.partitionBy("high").orderBy(F.desc("share"), "low"))), "likely")
-
-    for name, part in [("closest", F.col("place") <= PARTNERS), ("others", F.col("place") > PARTNERS)]:
-        pairs = stored(apart(likely.where(part), labels), name)
-        found = stored(copies(pairs), f"{name}-links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links, "low", "high", work_dir=work_dir)
-    for name in ("leaders", "members", "mixed", "likely", "closest", "others"):
+    mixed = stored(in_several_classes(members.where("size > 2"), labels), "mixed")
+    described = stored(sizes_of(mixed.select("node").distinct()).join(samples, "node"), "described")
+
+    pairs = likely_copies(mixed, described, closest=True).join(led, ["low", "high"], "left_anti")
+    pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy("high").orderBy(F.desc("share"), "low")))
+    closest = stored(pairs.where(F.col("place") <= PARTNERS).select("low", "high"), "closest")
+    found = stored(copies(closest), "closest-links")
+    if not found.isEmpty():
+        links = links.unionByName(found)
+        labels = connected_components(links, "low", "high", work_dir=work_dir)
+        mixed = stored(in_several_classes(mixed.select("band", "node", "leader"), labels), "still-mixed")
+
+    pairs = likely_copies(mixed, described, closest=False).select("low", "high")
+    others = stored(pairs.join(led.unionByName(closest), ["low", "high"], "left_anti"), "others")
+    found = stored(copies(others), "others-links")
+    if not found.isEmpty():
+        labels = connected_components(links.unionByName(found), "low", "high", work_dir=work_dir)
+    for name in ("leaders", "members", "led", "mixed", "described", "closest", "still-mixed", "others"):
         storage.remove_own_dir(spark, f"{work_dir}/{name}")
     return labels
 
@@ -349,7 +405,11 @@ def group_copies(
         links = pairs.withColumn("similarity", similarity(F.col("low_text"), F.col("high_text"), weights))
         return links.where(F.col("similarity") >= SIMILARITY).select("low", "high")
 
-    labels = join_copies(whole.where("sketch.bands is not null").select("node", "sketch.bands", "sketch.samples"), copies, path)
+    def sizes_of(some: DataFrame) -> DataFrame:
+        return shared_sizes(whole.join(some, "node", "left_semi").select("node", "text", "sketch.plain", "sketch.weighted"), weights)
+
+    sketched = whole.where("sketch.bands is not null").select("node", "sketch.bands", "sketch.samples")
+    labels = join_copies(sketched, copies, sizes_of, path)
 
     classed = nodes.select("node", "text_key", "first_id").join(labels, "node", "left")
     classed = classed.withColumn("component", F.coalesce("component", "node"))

@@ -57,12 +57,30 @@ def test_every_pair_of_classes_in_a_band_is_compared(spark, scratch):
         seen.extend((r["low"], r["high"]) for r in pairs.collect())
         return pairs.where(neighbours)
 
-    labels = near_duplicates.join_copies(nodes, copies, scratch).collect()
+    all_shared = lambda some: some.withColumn("sizes", F.array(*[F.lit(1.0)] * 4))
+    labels = near_duplicates.join_copies(nodes, copies, all_shared, scratch).collect()
     components = {i: i for i in (*range(80), 100, 101)} | {r["node"]: r["component"] for r in labels}
     assert components == {i: i // 3 * 3 for i in range(80)} | {100: 100, 101: 100}
     assert len(seen) == len(set(seen))
 
 
+def test_shared_shingles_limit_the_similarity(spark):
+    # Made-up texts: one family of copies with edits of their own, and a text of repeated words.
+    base = prose(11, 60).split()
+    draw = random.Random(12)
+    texts = [" ".join(f"own{i}" if draw.random() < i / 200 else w for w in base) for i in range(12)] + ["a b c d e " * 9]
+    nodes = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    weights = near_duplicates.shingle_weights(nodes)
+    sketched = nodes.withColumn("sketch", near_duplicates.sketch(F.col("text"), weights)).select("node", "text", "sketch.plain", "sketch.weighted")
+    sizes = {r["node"]: np.array(r["sizes"]) for r in near_duplicates.shared_sizes(sketched, weights).collect()}
+    ends = [nodes.select(F.col("node").alias(a), F.col("text").alias(f"{a}_text")) for a in ("low", "high")]
+    pairs = ends[0].join(ends[1], F.col("low") < F.col("high"))
+    pairs = pairs.select("low", "high", near_duplicates.similarity(F.col("low_text"), F.col("high_text"), weights).alias("s")).collect()
+    limits = [near_duplicates._most_alike(sizes[low], sizes[high][None])[0] for low, high, _ in pairs]
+    assert all(limit >= s - 1e-4 for limit, (_, _, s) in zip(limits, pairs, strict=True))
+    assert min(limits) < 0.8
+
+
 def test_near_all_pairs_of_copies_are_joined(spark):
     # Made-up texts: families of edited copies, some of them without their original.
     draw = random.Random(8)
