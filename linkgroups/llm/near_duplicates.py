@@ -47,6 +47,9 @@ PARTNERS = 8
 # Pairs of texts that one task compares.
 TASK_PAIRS = 4096
 
+# So many node numbers, 32 MB, are sent to all tasks; beyond that, texts are shuffled to them.
+SENT_NODES = 1 << 22
+
 # Shingles in more than this share of all documents weigh less.
 COMMON = 0.01
 COUNTERS = 1 << 18
@@ -312,9 +315,10 @@ def join_copies(
     def in_several_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
         """Members ``(band, node, leader, size, class, main)`` of the bands that have more than one class."""
         classed = members.join(labels, "node", "left").select("band", "node", "leader", F.coalesce("component", "node").alias("class"))
+        of_leader = F.max(F.when(F.col("node") == F.col("leader"), F.col("class")))
         bands = classed.groupBy("band").agg(
             F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"),
-            F.max(F.when(F.col("node") == F.col("leader"), F.col("class"))).alias("main"),
+            F.coalesce(of_leader, F.min("class")).alias("main"),
         )
         return classed.join(bands.where("low != high").select("band", "size", "main"), "band")
 
@@ -346,7 +350,12 @@ def join_copies(
 
     # The only pair of a band of two has been compared by its samples.
     mixed = stored(in_several_classes(members.where("size > 2"), labels), "mixed")
-    described = stored(sizes_of(mixed.select("node").distinct()).join(samples, "node"), "described")
+    share = lambda k: F.get("sizes", k + 1) / F.get("sizes", k)
+    # No text can be a copy of one whose own shingles make up too much of it.
+    can_have_copies = F.greatest(share(F.lit(0)), share(F.lit(2))) >= SIMILARITY - 1e-4
+    described = stored(sizes_of(mixed.select("node").distinct()).where(can_have_copies).join(samples, "node"), "described")
+    mixed = mixed.select("band", "node", "leader").join(described.select("node"), "node", "left_semi")
+    mixed = stored(in_several_classes(mixed, labels), "possible")
 
     pairs = likely_copies(mixed, described, closest=True).join(led, ["low", "high"], "left_anti")
     pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy("high").orderBy(F.desc("share"), "low")))
@@ -362,7 +371,7 @@ def join_copies(
     found = stored(copies(others), "others-links")
     if not found.isEmpty():
         labels = connected_components(links.unionByName(found), "low", "high", work_dir=work_dir)
-    for name in ("leaders", "members", "led", "mixed", "described", "closest", "still-mixed", "others"):
+    for name in ("leaders", "members", "led", "mixed", "described", "possible", "closest", "still-mixed", "others"):
         storage.remove_own_dir(spark, f"{work_dir}/{name}")
     return labels
 
@@ -395,18 +404,23 @@ def group_copies(
     if whole.count() > nodes.count():
         whole = whole.dropDuplicates(["node"])
 
+    def texts_of(some: DataFrame, count: int) -> DataFrame:
+        """The texts of at most ``count`` nodes, without a shuffle of all others if they are few."""
+        return whole.join(F.broadcast(some) if count <= SENT_NODES else some, "node", "left_semi")
+
     def copies(pairs: DataFrame) -> DataFrame:
         # Pairs are far smaller than the work they stand for.
-        pairs = pairs.repartition(1 + pairs.count() // TASK_PAIRS)
+        count, stored = pairs.count(), pairs
+        pairs = pairs.repartition(1 + count // TASK_PAIRS)
         for end in ("low", "high"):
             # Only texts that are compared are sent to their pairs.
-            needed = whole.join(pairs.select(F.col(end).alias("node")), "node", "left_semi")
+            needed = texts_of(stored.select(F.col(end).alias("node")).distinct(), count)
             pairs = pairs.join(needed.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
         links = pairs.withColumn("similarity", similarity(F.col("low_text"), F.col("high_text"), weights))
         return links.where(F.col("similarity") >= SIMILARITY).select("low", "high")
 
     def sizes_of(some: DataFrame) -> DataFrame:
-        return shared_sizes(whole.join(some, "node", "left_semi").select("node", "text", "sketch.plain", "sketch.weighted"), weights)
+        return shared_sizes(texts_of(some, some.count()).select("node", "text", "sketch.plain", "sketch.weighted"), weights)
 
     sketched = whole.where("sketch.bands is not null").select("node", "sketch.bands", "sketch.samples")
     labels = join_copies(sketched, copies, sizes_of, path)
