@@ -26,6 +26,9 @@ CELLS = PARTS << PART_BITS
 # Tables in a fingerprint. The last one copes with some 18 * 4**7 differences.
 RUNGS = 8
 
+# Two texts with more paragraphs than this start with a larger table: unrelated ones would not fit.
+FIRST_TABLE = 48
+
 # Times a table can grow fourfold: each takes two of a digest's upper bits.
 GROWTHS = 12
 
@@ -53,10 +56,6 @@ def _checked(number: Column) -> Column:
     return F.shiftleft(F.xxhash64(low), ID_BITS).bitwiseOR(low)
 
 
-def _cell_in_part(digest: Column, part: int) -> Column:
-    return F.shiftright(digest, part * PART_BITS).bitwiseAND(_long((1 << PART_BITS) - 1))
-
-
 def paragraph_digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs: its lines, cut after each sentence."""
     parts = F.filter(F.split(text, r"(?<=[.!?])\s+|\n"), lambda p: p != "")
@@ -64,13 +63,16 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def _table(digests: Column) -> Column:
-    def cell(i: Column) -> Column:
-        part, at = F.shiftright(i, PART_BITS), i.bitwiseAND(F.lit((1 << PART_BITS) - 1))
-        place = lambda d: F.call_function("shiftright", d, part * PART_BITS).bitwiseAND(_long((1 << PART_BITS) - 1))
+    def cell(place: Column) -> Column:
         xor = lambda ds: F.aggregate(ds, _long(0), lambda x, d: x.bitwiseXOR(d))
-        return _let(F.filter(digests, lambda d: place(d) == at), lambda ds: F.struct(F.size(ds).alias("n"), xor(ds).alias("digest")))
-
-    full = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), cell).cast(f"array<{_CELL}>")
+        here = F.filter(digests, lambda d: d.bitwiseAND(place["mask"]) == place["bits"])
+        return _let(here, lambda ds: F.struct(F.size(ds).alias("n"), xor(ds).alias("digest")))
+
+    # The bits of a digest that choose its cell in a part, and their value for each cell.
+    mask = (1 << PART_BITS) - 1
+    places = [(mask << part * PART_BITS, at << part * PART_BITS) for part in range(PARTS) for at in range(mask + 1)]
+    places = F.array(*(F.struct(_long(m).alias("mask"), _long(bits).alias("bits")) for m, bits in places))
+    full = F.transform(places, cell).cast(f"array<{_CELL}>")
     empty = F.array_repeat(F.struct(F.lit(0).alias("n"), _long(0).alias("digest")), CELLS)
     return F.when(F.size(digests) > 0, full).otherwise(empty)
 
@@ -94,46 +96,40 @@ def fingerprint_string(tables: Column) -> Column:
     return F.filter(tables, lambda t: F.exists(t, lambda c: c["n"] > 0)).cast("string")
 
 
-def _cells_of(digest: Column) -> Column:
-    """The digest's cells as the bits of an integer."""
-    bit = lambda part: F.call_function(
-        "shiftleft", F.lit(1 << (part << PART_BITS)), _cell_in_part(digest, part).cast("int")
-    )
-    return bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
-
-
 def _peel(cells: Column) -> Column:
-    """Digests in the subtracted table ``cells`` as ``(digest, n, ...)``, ``n`` 1 or -1 by side; null if some can't be told apart."""
+    """Digests in the subtracted table ``cells`` as ``(digest, n)``, ``n`` 1 or -1 by side; null if some can't be told apart."""
     single = lambda c: (F.abs(c["n"]) == 1) & (_checked(c["digest"]) == c["digest"])
-    item = lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n"), _cells_of(c["digest"]).alias("at"))
-
-    def without(cell: Column, i: Column, found: Column) -> Column:
-        less = lambda c, f: F.struct(
-            (c["n"] - f["n"]).alias("n"),
-            c["digest"].bitwiseXOR(f["digest"]).alias("digest"),
-        )
-        here = F.call_function("shiftleft", F.lit(1), i)
-        return F.aggregate(F.filter(found, lambda f: f["at"].bitwiseAND(here) != 0), cell, less)
+    # Arrays of plain numbers, as distinct structs are much slower to find.
+    of_side = lambda cs, n: F.array_distinct(F.transform(F.filter(cs, lambda c: c["n"] == n), lambda c: c["digest"]))
 
     def peel_once(state: Column, _: Column) -> Column:
         after = lambda new: F.when(
-            F.size(new) > 0,
-            F.struct(F.transform(state["cells"], lambda c, i: without(c, i, new)).alias("cells"), F.concat(state["found"], new).alias("found")),
+            F.size(new["a"]) + F.size(new["b"]) > 0,
+            F.struct(
+                _subtract(state["cells"], _subtract(_table(new["a"]), _table(new["b"]))).alias("cells"),
+                F.concat(state["a"], new["a"]).alias("a"),
+                F.concat(state["b"], new["b"]).alias("b"),
+            ),
         ).otherwise(state)
-        return _let(F.array_distinct(F.transform(F.filter(state["cells"], single), item)), after)
+        new = lambda cs: F.struct(of_side(cs, 1).alias("a"), of_side(cs, -1).alias("b"))
+        return _let(_let(F.filter(state["cells"], single), new), after)
 
-    none = F.array().cast("array<struct<digest: long, n: int, at: int>>")
+    none = F.array().cast("array<long>")
     left = lambda c: (c["n"] != 0) | (c["digest"] != 0)
     peeled = F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)),
-        F.struct(cells.alias("cells"), none.alias("found")),
+        F.struct(cells.alias("cells"), none.alias("a"), none.alias("b")),
         peel_once,
-        lambda s: F.when(~F.exists(s["cells"], left), s["found"]),
+        lambda s: F.when(~F.exists(s["cells"], left), F.concat(_with_side(s["a"], 1), _with_side(s["b"], -1))),
     )
     # More differences than cells can't be peeled.
     return F.when(F.aggregate(cells, F.lit(0), lambda n, c: n + F.abs(c["n"])) <= PARTS * CELLS, peeled)
 
 
+def _with_side(digests: Column, n: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n")))
+
+
 def _subtract(a: Column, b: Column) -> Column:
     return F.zip_with(
         a,
@@ -154,7 +150,7 @@ def differences(a: Column, b: Column) -> Column:
     if no table can be peeled.
     """
 
-    kind = "struct<found: array<struct<digest: long, n: int, at: int>>, size: int, rung: int>"
+    kind = "struct<found: array<struct<digest: long, n: int>>, size: int, rung: int>"
 
     def rung(k: Column) -> Column:
         total = lambda t: F.aggregate(F.slice(t, 1, 1 << PART_BITS), F.lit(0), lambda n, c: n + c["n"])
@@ -185,12 +181,13 @@ def likeness(a: Column, b: Column) -> Column:
 def all_differences(a: Column, b: Column) -> Column:
     """All digests that only one of two texts has, from the ``paragraph_digests`` of both.
 
-    An array of ``(digest, n, ...)``, ``n`` 1 for paragraphs of ``a`` only and -1 for
+    An array of ``(digest, n)``, ``n`` 1 for paragraphs of ``a`` only and -1 for
     ``b`` only. A larger table is made of four of the old size, each for a quarter of the
-    digests; quarters that can be peeled need not grow further. What can't be peeled after
-    the last growth is compared digest by digest.
+    digests; quarters that can be peeled need not grow further. The first table's size
+    follows from the number of digests. What can't be peeled after the last growth is
+    compared digest by digest.
     """
-    found = "array<struct<digest: long, n: int, at: int>>"
+    found = "array<struct<digest: long, n: int>>"
 
     def quarters(pair: Column, growth: Column) -> Column:
         place = lambda d: F.call_function("shiftrightunsigned", d, F.lit(62) - 2 * growth).bitwiseAND(_long(3))
@@ -198,14 +195,15 @@ def all_differences(a: Column, b: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda q: F.struct(part(pair["a"], q).alias("a"), part(pair["b"], q).alias("b")))
 
     def grow(state: Column, growth: Column) -> Column:
-        peeled = lambda p: _let(_subtract(_table(p["a"]), _table(p["b"])), _peel)
+        fits = lambda p: F.size(p["a"]) + F.size(p["b"]) <= FIRST_TABLE
+        peeled = lambda p: F.when(fits(p), _let(_subtract(_table(p["a"]), _table(p["b"])), _peel))
         tried = F.transform(state["open"], lambda p: F.struct(peeled(p).alias("found"), p.alias("pair")))
         told = lambda ts: F.flatten(F.transform(F.filter(ts, lambda t: t["found"].isNotNull()), lambda t: t["found"]))
         left = lambda ts: F.flatten(F.transform(F.filter(ts, lambda t: t["found"].isNull()), lambda t: quarters(t["pair"], growth)))
         return _let(tried, lambda ts: F.struct(F.concat(state["found"], told(ts)).alias("found"), left(ts).alias("open")))
 
     start = F.struct(F.array().cast(found).alias("found"), F.array(F.struct(a.alias("a"), b.alias("b"))).alias("open"))
-    only = lambda x, y, n: F.transform(F.array_except(x, y), lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n"), F.lit(0).alias("at")))
+    only = lambda x, y, n: _with_side(F.array_except(x, y), n)
     rest = lambda p: F.concat(only(p["a"], p["b"], 1), only(p["b"], p["a"], -1)).cast(found)
     last = lambda s: F.when(F.size(s["open"]) == 0, s["found"]).otherwise(F.concat(s["found"], F.flatten(F.transform(s["open"], rest))))
     return F.aggregate(F.sequence(F.lit(0), F.lit(GROWTHS)), start, grow, last)
