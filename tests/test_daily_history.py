@@ -130,6 +130,13 @@ def test_upsert_folds_in_late_rows(spark, scratch, late):
     assert got == sorted(tuple(r) for r in replay([*first, late])[1])
 
 
+def test_repeated_links_are_not_carried_along(spark):
+    rows = [(day, f"v{n}", f"w{n}") for day in D[:4] for n in range(20)]
+    timeline = DayTimeline(spark.createDataFrame(rows, "day date, src string, dst string"))
+    assert spark.read.parquet(f"{timeline.dir}/level=2").count() == 20
+    assert timeline.moves.where("i > 0").isEmpty()
+
+
 def test_upsert_stores_only_what_a_day_changes(spark, scratch):
     rows = [(D[0], "b", "c"), (D[0], "x", "y"), (D[1], "a", "c"), (D[2], "b", "a")]
     daily_history.upsert_rows_by_day(spark.createDataFrame(rows, "day date, src string, dst string"), table_dir=scratch)
