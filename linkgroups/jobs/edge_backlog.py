@@ -1,6 +1,6 @@
 """Work off a backlog of edge files, newest first, and go on after a stop.
 
-Recent files matter most, so they are folded into the graph first. A few files at
+Recent files matter most, so they are folded into the graph first. Some files at
 a time go into a stored log of the graph's growth. A run that was stopped, or that had
 time for some files only, is continued by the next one with the newest file left.
 """
@@ -17,7 +17,8 @@ from linkgroups.plans.growth_log import GrowthLog
 from linkgroups.sources import storage
 from linkgroups.sources.label_text import write_labels
 
-# Files folded in together; a stop loses at most the work on these.
+# Files folded in together at first. Each fold also reads the labels stored so far, so later
+# ones take as many files as are finished. A stop loses at most the work on one fold.
 FILES_AT_ONCE = 64
 
 
@@ -74,7 +75,7 @@ def edge_dir_catch_up(
     rows = lines.where(has_edge_id("line")).select("file", F.inline(F.array(ends)))
     last = n_files if max_files is None else min(n_files, n_done + max_files)
     while n_done < last:
-        upto = min(last, n_done + FILES_AT_ONCE)
+        upto = min(last, n_done + max(FILES_AT_ONCE, n_done))
         here = plan.where((F.col("position") > n_done) & (F.col("position") <= upto)).withColumnRenamed("position", "day")
         # A row without ids for each file, so that empty files are reported too.
         missing = F.lit(None).cast("string")

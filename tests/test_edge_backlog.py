@@ -41,3 +41,14 @@ def test_catch_up_equals_a_replay(spark, data_root, scratch, monkeypatch, stops)
     assert sorted(map(tuple, got.collect())) == expected
     written = read_labels(spark, f"{scratch}/labels/files={len(files)}").collect()
     assert {r["node"]: r["component"] for r in written} == labels
+
+
+def test_folds_grow_with_what_is_finished(spark, scratch, monkeypatch):
+    """Nine files, one at first, take five folds."""
+    monkeypatch.setattr(edge_backlog, "FILES_AT_ONCE", 1)
+    lines = [(f"f{n}", 1, f"a{n}\ta{n + 1}") for n in range(9)]
+    spark.createDataFrame(lines, "file string, line_no long, line string").write.parquet(f"{scratch}/edge_lines.parquet")
+    spark.createDataFrame([], "file string, modified_at timestamp").write.parquet(f"{scratch}/edge_files.parquet")
+    got = edge_backlog.edge_dir_catch_up(spark, scratch, log_dir=f"{scratch}/log")
+    assert [r["n_components"] for r in got.orderBy("position").collect()] == [1] * 9
+    assert len(os.listdir(f"{scratch}/log/growth/report")) == 5
