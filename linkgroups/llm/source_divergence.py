@@ -143,6 +143,15 @@ class _Chunk:
         return np.fromiter((crc32(p, start) % SLOTS for p in prefixes.to_pylist()), np.int64, len(prefixes))
 
 
+def _store_terms(docs: DataFrame, path: str) -> None:
+    """Write the terms of ``docs(lang, source, text)`` to ``path``, one row for some ``CHUNK`` bytes of text.
+
+    Spark unpacks thousands of rows of a row group at once. As each row here is a large one, it
+    gets a row group of its own; a task's memory then does not grow with its share of the table.
+    """
+    docs.mapInArrow(_split, TERM_TABLE).write.option("parquet.block.row.count.limit", 1).parquet(path)
+
+
 def _frequent_prefixes(stored: DataFrame, level: int, before: np.ndarray | None, min_documents: int) -> DataFrame:
     """``(lang, prefix, slot)`` of the prefixes up to ``level`` bytes long that enough documents have."""
 
@@ -258,7 +267,8 @@ def divergence(
 
     column = lambda name, alias: F.coalesce(F.col(name), F.lit("")).alias(alias)
     docs = docs.select(column(lang_col, "lang"), column(source_col, "source"), column(text_col, "text"))
-    terms = stored(docs.mapInArrow(_split, TERM_TABLE), "terms")
+    _store_terms(docs, f"{out}/terms")
+    terms = spark.read.parquet(f"{out}/terms")
 
     level, stays = FIRST_LEVEL, None
     while True:

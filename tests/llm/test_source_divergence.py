@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from linkgroups.llm.source_divergence import audit_documents, divergence
+from linkgroups.llm.source_divergence import _store_terms, audit_documents, divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -50,3 +52,14 @@ def test_prefixes_that_many_rare_terms_share(spark):
     got = divergence(table, min_documents=4, top_terms=2).collect()
     assert sorted(map(tuple, got)) == _plain(docs, 4, 2)
     assert divergence(table.limit(0)).collect() == []
+
+
+def test_stored_terms_are_unpacked_row_by_row(spark, scratch):
+    """One file gets a large row for each language, and must not hold two in one row group."""
+    docs = spark.createDataFrame([(f"l{i}", "s", "some words") for i in range(5)], "lang string, source string, text string")
+    _store_terms(docs.coalesce(1), f"{scratch}/terms")
+    groups = []
+    for file in Path(scratch, "terms").glob("*.parquet"):
+        stored = pq.ParquetFile(file).metadata
+        groups += [stored.row_group(i).num_rows for i in range(stored.num_row_groups)]
+    assert groups == [1] * 5
