@@ -28,17 +28,32 @@ class Trees(NamedTuple):
         return 1 / (1 + np.exp(-total))
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, *, trees: int = 40, depth: int = 3, rate: float = 0.2, cuts: int = 16) -> Trees:
-    """Boost ``trees`` trees on the logistic loss, splitting at quantiles of each feature."""
-    share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
+def _quantiles(values: np.ndarray, weight: np.ndarray, cuts: int) -> np.ndarray:
+    """``cuts`` quantiles of ``values``, each counted ``weight`` times."""
+    order = np.argsort(values, kind="stable")
+    ends = np.cumsum(weight[order])
+    at = np.linspace(0, ends[-1] - 1, cuts)
+    low, high = (values[order][np.searchsorted(ends, place, side="right")] for place in (np.floor(at), np.ceil(at)))
+    return low + (high - low) * (at - np.floor(at))
+
+
+def fit_trees(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, *, trees: int = 40, depth: int = 3, rate: float = 0.2, cuts: int = 16
+) -> Trees:
+    """Boost ``trees`` trees on the logistic loss, splitting at quantiles of each feature.
+
+    ``weight`` tells how many times each row counts, once by default.
+    """
+    weight = np.ones(len(x)) if weight is None else weight.astype(float)
+    share = np.clip(np.average(y, weights=weight) if len(y) else 0.5, 1e-3, 1 - 1e-3)
     base = float(np.log(share / (1 - share)))
     inner, shape = 2**depth - 1, (trees, 2**depth)
     features, thresholds, leaves = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf), np.zeros(shape)
-    grid = [np.unique(np.quantile(column, np.linspace(0, 1, cuts))) for column in x.T] if len(x) else []
+    grid = [np.unique(_quantiles(column, weight, cuts)) for column in x.T] if len(x) else []
     total = np.full(len(x), base)
     for tree in range(trees):
         chance = 1 / (1 + np.exp(-total))
-        slope, curve = y - chance, chance * (1 - chance)
+        slope, curve = weight * (y - chance), weight * chance * (1 - chance)
         node = np.zeros(len(x), np.int64)
         gain_of = lambda rows, slope=slope, curve=curve: slope[rows].sum() ** 2 / (curve[rows].sum() + 1.0)
         for at in range(inner):

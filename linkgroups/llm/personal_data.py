@@ -3,9 +3,10 @@
 Strict patterns with check digits and ranges find the plain forms, which are always
 reported. Looser generators propose further, overlapping spans: numbers without a
 country code, addresses spelled with "at" and "dot". Boosted trees judge these by their
-form and the words around them. They learn from the strict finds, each also shown
-in the disguises that the generators look for, against other proposals; thresholds
-are set on examples kept aside.
+form and the words around them. They learn from all strict finds, each also shown
+in the disguises that the generators look for, against all other proposals; thresholds
+are set on examples kept aside. Spans of one form are counted, not listed, so what the
+trees are fitted on grows with the variety of forms and not with the texts.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from linkgroups.llm.boosting import Trees, fit_trees
 
 KINDS = ("email", "ip", "card", "phone")
 
-# The trees are fitted on at most so many proposed spans.
-TRAINING_SPANS = 20_000
+# Features tell lengths up to FINE apart, longer ones in steps, and none above COARSE.
+FINE, COARSE = 20, 64
 
 # Share of the spans over a threshold that must be right, among those kept aside.
 PRECISION = 0.98
@@ -101,22 +102,27 @@ def proposed_spans(text: str) -> list[Span]:
     return out
 
 
+def _size(n: int) -> float:
+    """``n`` as a feature with few different values."""
+    return float(n if n <= FINE else min(n - n % 4, COARSE))
+
+
 def describe(span: str, kind: int, before: str, after: str) -> list[float]:
     """Features of a span's form and of the text around it."""
     digits = _digits(span)
     groups = re.findall("[0-9]+", span)
     return [
         float(kind),
-        float(len(span)),
-        float(len(digits)),
-        float(len(groups)),
-        float(max(map(len, groups), default=0)),
-        float(len(groups[-1]) if groups else 0),
+        _size(len(span)),
+        _size(len(digits)),
+        _size(len(groups)),
+        _size(max(map(len, groups), default=0)),
+        _size(len(groups[-1]) if groups else 0),
         float(span.startswith("+")),
         float("(" in span),
-        float(span.count("-")),
-        float(span.count(" ")),
-        float(span.count(".")),
+        _size(span.count("-")),
+        _size(span.count(" ")),
+        _size(span.count(".")),
         float("/" in span),
         float(luhn(digits)) if digits else 0.0,
         float("@" in span),
@@ -161,17 +167,20 @@ class Judge(NamedTuple):
     thresholds: tuple[float, ...]
 
 
-def calibrate(chance: np.ndarray, truth: np.ndarray) -> float:
-    """The least threshold at which the share of right spans reaches ``PRECISION``; above 1 if there is none."""
+def calibrate(chance: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> float:
+    """The least threshold at which the share of right spans reaches ``PRECISION``; above 1 if there is none.
+
+    ``weight`` tells how many spans each entry stands for.
+    """
     order = np.argsort(-chance, kind="stable")
-    right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
+    right = np.cumsum((truth * weight)[order]) / np.cumsum(weight[order])
     last = np.append(chance[order][1:] != chance[order][:-1], True)[: len(order)]
     good = np.flatnonzero((right >= PRECISION) & last)
     return float(chance[order][good[-1]]) if len(good) else 2.0
 
 
 def train(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> Judge:
-    """Fit the trees on spans of ``docs``, chosen by hash, a third of them kept aside for the thresholds."""
+    """Fit the trees on the spans of all ``docs``, a third of them kept aside by hash for the thresholds."""
 
     @F.arrow_udf("array<struct<features: array<double>, truth: boolean>>")
     def find(texts: pa.Array) -> pa.Array:
@@ -179,15 +188,16 @@ def train(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") ->
         return pa.array(rows, pa.list_(pa.struct([("features", pa.list_(pa.float64())), ("truth", pa.bool_())])))
 
     spans = docs.select(F.col(id_col).alias("id"), F.inline(find(F.col(text_col))))
-    order = F.xxhash64("id", "features")
-    rows = spans.select("features", "truth", order.alias("order")).orderBy("order", "features", "truth").limit(TRAINING_SPANS).collect()
+    aside = F.pmod(F.xxhash64("id", "features"), F.lit(3)) == 0
+    counted = spans.groupBy("features", "truth", aside.alias("aside")).agg(F.count("*").alias("n"))
+    # In a fixed order, as sums of fractions depend on it.
+    rows = sorted(map(tuple, counted.collect()))
     width = len(describe("", 0, "", ""))
-    x = np.array([r["features"] for r in rows], float).reshape(-1, width)
-    y = np.array([r["truth"] for r in rows], float)
-    aside = np.arange(len(rows)) % 3 == 0
-    trees = fit_trees(x[~aside], y[~aside])
+    x = np.array([r[0] for r in rows], float).reshape(-1, width)
+    y, aside, n = (np.array([r[k] for r in rows], kind) for k, kind in ((1, float), (2, bool), (3, float)))
+    trees = fit_trees(x[~aside], y[~aside], n[~aside])
     chance, kind = trees.predict(x[aside]), x[aside][:, 0]
-    return Judge(trees, tuple(calibrate(chance[kind == k], y[aside][kind == k]) for k in range(len(KINDS))))
+    return Judge(trees, tuple(calibrate(chance[kind == k], y[aside][kind == k], n[aside][kind == k]) for k in range(len(KINDS))))
 
 
 def find_spans(text: str, judge: Judge) -> tuple[list[Span], list[Span]]:

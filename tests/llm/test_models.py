@@ -184,6 +184,30 @@ def test_boosted_trees_learn_an_interaction():
     assert ((trees.predict(x[1500:]) > 0.5) == y[1500:]).mean() > 0.97
 
 
+def test_counted_rows_give_the_same_trees_as_repeated_ones():
+    draw = np.random.default_rng(2)
+    x, n = draw.integers(0, 9, (300, 3)).astype(float), draw.integers(1, 6, 300)
+    y = (x[:, 0] + x[:, 1] > draw.integers(4, 12, 300)).astype(float)
+    counted, repeated = fit_trees(x, y, n), fit_trees(np.repeat(x, n, 0), np.repeat(y, n))
+    assert np.allclose(counted.predict(x), repeated.predict(x))
+
+
+def test_personal_data_is_learned_from_every_span(spark, monkeypatch):
+    # Made-up phone numbers, 21,000 of them: more than one in each text, all of one form.
+    numbers = F.concat_ws(", ", *[F.format_string(f"call +44 20 {k}%05d", "id") for k in range(10, 17)])
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), numbers.alias("text"))
+    fitted = []
+    fit = personal_data.fit_trees
+    monkeypatch.setattr(personal_data, "fit_trees", lambda x, y, n: fitted.append((y, n)) or fit(x, y, n))
+    set_aside = []
+    calibrate = personal_data.calibrate
+    monkeypatch.setattr(personal_data, "calibrate", lambda chance, y, n: set_aside.append((y, n)) or calibrate(chance, y, n))
+    personal_data.train(docs)
+    # Each number is shown twice, with its country code and without.
+    assert sum(n[y == 1].sum() for y, n in fitted + set_aside) == 2 * 21_000
+    assert sum(len(n) for _, n in fitted) < 100
+
+
 def test_quality_prefers_good_text(spark):
     draw = random.Random(3)
     # Few words, so that the 50 labelled texts hold most word pairs.
