@@ -22,9 +22,6 @@ from linkgroups.sources import storage
 
 BUCKETS = 10_000
 
-# The model of good text is fitted on at most so many labelled documents.
-GOOD_SAMPLE = 20_000
-
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words and neighbouring word pairs, and the text of each."""
@@ -50,11 +47,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
     """For each bucket the logarithm of its probability in good text over that in all text.
 
-    ``docs`` has ``id`` and ``text``. ``good_ids`` has the column ``good_id``, of
-    which ``GOOD_SAMPLE`` are used, chosen by hash. All zeros without good texts.
+    ``docs`` has ``id`` and ``text``. ``good_ids`` has the column ``good_id``; all
+    of them are used. All zeros without good texts.
     """
-    good = good_ids.where("good_id is not null").distinct().orderBy(F.xxhash64("good_id"), "good_id").limit(GOOD_SAMPLE)
-    marked = docs.join(F.broadcast(good), F.col("id") == F.col("good_id"), "left")
+    good = good_ids.where("good_id is not null").distinct()
+    marked = docs.join(good, F.col("id") == F.col("good_id"), "left")
     marked = marked.select(F.col("good_id").isNotNull().alias("good"), "text")
     counted = marked.mapInArrow(_count_grams, "bucket long, n long, n_good long").groupBy("bucket")
     counts = np.zeros((2, BUCKETS))

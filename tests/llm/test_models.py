@@ -208,6 +208,14 @@ def test_personal_data_is_learned_from_every_span(spark, monkeypatch):
     assert sum(len(n) for _, n in fitted) < 100
 
 
+def test_quality_learns_from_every_good_text(spark):
+    docs = spark.range(25_000).select("id", F.lit("good").alias("text")).unionByName(spark.range(25_000, 50_000).select("id", F.lit("poor").alias("text")))
+    ratios = quality.fit_log_ratios(docs, spark.range(25_000).select(F.col("id").alias("good_id")))
+    # Every good text is labelled, so "good" is twice as frequent there as in all texts.
+    n = 25_000
+    assert ratios.max() == pytest.approx(np.log((n + 1) / (n + quality.BUCKETS)) - np.log((n + 1) / (2 * n + quality.BUCKETS)))
+
+
 def test_quality_prefers_good_text(spark):
     draw = random.Random(3)
     # Few words, so that the 50 labelled texts hold most word pairs.
