@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linkgroups.plans.components import components_with_rounds, contraction_round, large_star, small_star
+from linkgroups.plans import components
+from linkgroups.plans.components import RoundLimitExceeded, components_with_rounds, contraction_round, large_star, small_star
 
 
 def test_long_path_needs_few_rounds(spark):
@@ -75,3 +76,22 @@ def test_star_joins_split_a_hub(spark, scratch, star):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_finished_components_leave_the_loop(spark, scratch):
+    """Pairs are done after one round, so later rounds hold only what is left of the path."""
+    pairs = spark.range(10_000, 20_000).select((F.col("id") * 2).alias("src"), (F.col("id") * 2 + 1).alias("dst"))
+    path = spark.range(0, 400).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    with pytest.raises(RoundLimitExceeded):
+        components_with_rounds(pairs.unionByName(path), run_dir=f"{scratch}/run", max_rounds=1)
+    assert spark.read.parquet(f"{scratch}/run/edges/round=1").count() < 400
+
+
+def test_vertices_with_the_same_hash_stay_apart(spark, monkeypatch):
+    number = components._number
+    # With the first seed all ids of one length get the same number.
+    clash = lambda node, by, seed: number(node, by, seed) if seed else F.length(node).cast("long")
+    monkeypatch.setattr(components, "_number", clash)
+    edges = spark.createDataFrame([("a", "b"), ("c", "d"), ("ee", None)], "src string, dst string")
+    labels = components.connected_components(edges)
+    assert {r["node"]: r["component"] for r in labels.collect()} == {"a": "a", "b": "a", "c": "c", "d": "c", "ee": "ee"}
