@@ -22,6 +22,9 @@ from linkgroups.sources import storage
 
 BUCKETS = 10_000
 
+# So many ids of good texts are sent to all tasks; beyond that, the texts are shuffled to them once.
+SENT_IDS = 1 << 21
+
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words and neighbouring word pairs, and the text of each."""
@@ -51,6 +54,8 @@ def fit_log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
     of them are used. All zeros without good texts.
     """
     good = good_ids.where("good_id is not null").distinct()
+    # Spark can't tell how few ids are left, and would shuffle all texts for them.
+    good = F.broadcast(good) if good.count() <= SENT_IDS else good
     marked = docs.join(good, F.col("id") == F.col("good_id"), "left")
     marked = marked.select(F.col("good_id").isNotNull().alias("good"), "text")
     counted = marked.mapInArrow(_count_grams, "bucket long, n long, n_good long").groupBy("bucket")

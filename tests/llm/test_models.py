@@ -216,6 +216,26 @@ def test_quality_learns_from_every_good_text(spark):
     assert ratios.max() == pytest.approx(np.log((n + 1) / (n + quality.BUCKETS)) - np.log((n + 1) / (2 * n + quality.BUCKETS)))
 
 
+def test_quality_marks_good_texts_without_a_shuffle(spark, monkeypatch):
+    docs = spark.range(300).select("id", F.concat_ws(" ", F.lit("word"), F.col("id") % 7).alias("text"))
+    good = spark.range(0, 300, 3).select(F.col("id").alias("good_id"))
+    marked = []
+    join = type(docs).join
+    monkeypatch.setattr(type(docs), "join", lambda *args, **kwargs: marked.append(join(*args, **kwargs)) or marked[-1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Spark takes the ids for many, as it does with large tables of labels.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = quality.fit_log_ratios(docs, good)
+        monkeypatch.setattr(quality, "SENT_IDS", 99)
+        shuffled = quality.fit_log_ratios(docs, good)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in marked]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+    assert (sent == shuffled).all() and sent.any()
+
+
 def test_quality_prefers_good_text(spark):
     draw = random.Random(3)
     # Few words, so that the 50 labelled texts hold most word pairs.
