@@ -38,8 +38,8 @@ BANDS = 25
 ROWS = 5
 SAMPLES = BANDS * ROWS
 
-# Members of a band whose samples one row holds for comparison; larger groups take several rows.
-BLOCK = 128
+# Members of a band whose samples one row holds for comparison, about 1 MB; larger groups take several rows.
+BLOCK = 2048
 
 # The most similar partners of a text, which are compared before all others.
 PARTNERS = 8
@@ -337,7 +337,8 @@ def join_copies(
         dealt = dealt.groupBy("band", "row", "column").agg(F.collect_list(F.struct("waits", "node", "class", "samples", "sizes")).alias("members"))
         return dealt.select("members").mapInArrow(_compare_blocks(closest), "low long, high long, share double").distinct()
 
-    rows = nodes.select("node", F.explode("bands").alias("band"))
+    # A text's two kinds of samples can agree in a band.
+    rows = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
     leaders = rows.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
     members = stored(rows.join(stored(leaders, "leaders"), "band"), "members")
     led = members.where("leader < node").select(F.col("leader").alias("low"), F.col("node").alias("high")).distinct()

@@ -64,6 +64,18 @@ def test_every_pair_of_classes_in_a_band_is_compared(spark, scratch):
     assert len(seen) == len(set(seen))
 
 
+def test_a_text_alone_in_its_band_has_no_group(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_duplicates.storage, "remove_own_dir", lambda *_: None)
+    samples = bytearray(2 * near_duplicates.SAMPLES)
+    # Both kinds of samples of the first text agree in band 7.
+    nodes = spark.createDataFrame([(1, [7, 7], samples), (2, [8, 9], samples), (3, [9], samples)], "node long, bands array<long>, samples binary")
+    all_shared = lambda some: some.withColumn("sizes", F.array(*[F.lit(1.0)] * 4))
+    labels = near_duplicates.join_copies(nodes, lambda pairs: pairs, all_shared, scratch).collect()
+    assert {r["node"]: r["component"] for r in labels} == {2: 2, 3: 2}
+    members = spark.read.parquet(f"{scratch}/members").select("band", "node").collect()
+    assert sorted(map(tuple, members)) == [(9, 2), (9, 3)]
+
+
 def test_shared_shingles_limit_the_similarity(spark):
     # Made-up texts: one family of copies with edits of their own, and a text of repeated words.
     base = prose(11, 60).split()
